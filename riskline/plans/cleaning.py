@@ -162,3 +162,11 @@ def completeness_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("complete_records").alias("complete_records"),
         F.coalesce(F.max("cleaned_missing_cells"), F.lit(0)).cast("long").alias("cleaned_missing_cells"),
     )
+
+
+def csv_scan_header(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned table written as headed CSV, read back with names from the
+    header and types inferred from the values."""
+    path = fresh_path(spark, "exam_clean_csv")
+    run_clean_exam_table(spark, table_path(tables_dir, "exam_records"), path)
+    return csv_io.read_csv_header(spark, path)

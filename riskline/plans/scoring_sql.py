@@ -94,3 +94,18 @@ SELECT request_id, item, {_SCORE} AS score,
        round_even(greatest({_SCORE}, 1 - {_SCORE}), 4) AS confidence
 FROM e
 """
+
+# The streaming scorer's final result equals this rule applied to the whole table.
+SCORE_REQUEST_STREAM_SQL = f"""
+WITH v AS ({VALIDATE_RECORDS_SQL}),
+s AS ({RECORDS_SCAN_SQL}),
+c AS (SELECT DISTINCT ON (request_id) request_id, client_id FROM score_requests),
+acc AS (SELECT s.* FROM s JOIN v USING (request_id, item) WHERE v.accepted),
+t AS (SELECT DISTINCT * FROM model_terms WHERE model_version = 'lr-2026-03'),
+e AS (SELECT q.request_id, q.item, {_eta("q")} AS eta FROM acc q, t GROUP BY q.request_id, q.item)
+SELECT v.request_id, v.item, c.client_id, v.accepted, v.reason,
+       {_SCORE.replace("eta", "e.eta")} AS score,
+       CAST(CASE WHEN e.eta IS NULL THEN NULL WHEN {_SCORE.replace("eta", "e.eta")} > 0.5 THEN 1 ELSE 0 END AS INTEGER) AS prediction,
+       round_even(greatest({_SCORE.replace("eta", "e.eta")}, 1 - {_SCORE.replace("eta", "e.eta")}), 4) AS confidence
+FROM v JOIN c USING (request_id) LEFT JOIN e ON v.request_id = e.request_id AND v.item = e.item
+"""

@@ -68,3 +68,9 @@ SELECT endpoint, count(*) AS requests, count(*) FILTER (WHERE t < wm) AS late_re
        max(CASE WHEN t < wm THEN (wm - t) / 1e6 END) AS max_lateness_s
 FROM m GROUP BY endpoint
 """
+
+# The streaming dashboard panel equals this batch result over the whole log.
+REQUEST_MONITOR_SQL = f"""
+WITH q AS ({LATENCY_QUANTILE_SQL})
+SELECT window_start, endpoint, requests, requests / 60.0 AS rate, p95_latency_s FROM q
+"""
