@@ -30,3 +30,7 @@ def test_cleaning_job_matches_sql(spark, sf001, name, job, sql):
 @pytest.mark.parametrize("name,job,sql", CASES[:8], ids=[c[0] for c in CASES[:8]])
 def test_cleaning_job_matches_sql_on_odd_rows(spark, odd_dir, name, job, sql):
     assert_same(job(spark, odd_dir), sql, odd_dir)
+
+
+def test_csv_header_scan_matches_sql(spark, sf001):
+    assert_same(P.csv_scan_header(spark, sf001), Q.CSV_SCAN_HEADER_SQL, sf001)
