@@ -260,18 +260,32 @@ def run_grid_search(spark: SparkSession, train: DataFrame, roles: FT.Roles, grid
     return result
 
 
+# Tuning and training are deterministic for a given session and table folder
+# (seeded splits, fixed partitioning), so jobs in one session share them.
+_TUNED: dict[tuple, GridResult] = {}
+_TRAINED: dict[tuple, "TrainingResult"] = {}
+
+
+def _session_key(spark: SparkSession, tables_dir: str) -> tuple:
+    return (spark.sparkContext.applicationId, tables_dir)
+
+
+def tuned_forest(spark: SparkSession, tables_dir: str) -> GridResult:
+    key = _session_key(spark, tables_dir)
+    if key not in _TUNED:
+        train, _ = _split_exams(spark, tables_dir)
+        roles = FT.infer_roles(train, MEASUREMENTS)
+        _TUNED[key] = run_grid_search(spark, train, roles)
+    return _TUNED[key]
+
+
 def grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    train, _ = _split_exams(spark, tables_dir)
-    roles = FT.infer_roles(train, MEASUREMENTS)
-    return run_grid_search(spark, train, roles).table
+    return tuned_forest(spark, tables_dir).table
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 most important encoded slots of the tuned forest."""
-    train, _ = _split_exams(spark, tables_dir)
-    roles = FT.infer_roles(train, MEASUREMENTS)
-    tuned = run_grid_search(spark, train, roles).refit
-    return importance_table(spark, tuned)
+    return importance_table(spark, tuned_forest(spark, tables_dir).refit)
 
 
 def importance_table(spark: SparkSession, fitted: TR.FittedModel, top: int = 20) -> DataFrame:
@@ -293,7 +307,7 @@ class TrainingResult:
     run_ids: list[str] = field(default_factory=list)
 
 
-def run_training(spark: SparkSession, raw_path: str, out_dir: str, grid: dict = GRID) -> TrainingResult:
+def run_training(spark: SparkSession, raw_path: str, out_dir: str, grid: dict = GRID, tuned: GridResult | None = None) -> TrainingResult:
     """Split, cross-validate, tune, evaluate on held-out rows, select the best
     model, save it with its metadata, log one run per candidate and write the
     comparison table and classification reports under ``out_dir``."""
@@ -309,8 +323,8 @@ def run_training(spark: SparkSession, raw_path: str, out_dir: str, grid: dict =
     cv_per_fold = E.evaluate(cv_scored, ["model_name", "fold"])
     cv_summary = E.metric_summary(cv_per_fold, ["model_name"]).checkpoint()
 
-    # Tuning, then final fits on the whole training split.
-    tuned = run_grid_search(spark, train, roles, grid)
+    # Tuning (unless already done on the same split), then final fits on the whole training split.
+    tuned = tuned or run_grid_search(spark, train, roles, grid)
     base = _base_candidates()
     fitted = {
         name: TR.fit_candidate(name, train, roles.numeric, roles.categorical, make, params, partitions=_partitions(spark))
@@ -371,13 +385,21 @@ def run_training(spark: SparkSession, raw_path: str, out_dir: str, grid: dict =
     return TrainingResult(comparison, cv_summary, tuned.table, selected, model_path, run_ids)
 
 
+def trained(spark: SparkSession, tables_dir: str) -> TrainingResult:
+    key = _session_key(spark, tables_dir)
+    if key not in _TRAINED:
+        _TRAINED[key] = run_training(
+            spark, table_path(tables_dir, "exam_records"), fresh_path(spark, "training"), tuned=tuned_forest(spark, tables_dir)
+        )
+    return _TRAINED[key]
+
+
 def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_training(spark, table_path(tables_dir, "exam_records"), fresh_path(spark, "training")).comparison
+    return trained(spark, tables_dir).comparison
 
 
 def model_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
-    result = run_training(spark, table_path(tables_dir, "exam_records"), fresh_path(spark, "training"))
-    return MD.load_metadata(spark, result.model_path)
+    return MD.load_metadata(spark, trained(spark, tables_dir).model_path)
 
 
 def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
