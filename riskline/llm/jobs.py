@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskline.llm import decontamination, languages, mixing, pseudonyms, quality, simhash, token_counts, topk, warc
+from riskline.llm import decontamination, languages, mixing, pseudonyms, quality, simhash, suffix_dedup, token_counts, topk, warc
 from riskline.session import fresh_path, table_path
 
 
@@ -62,3 +62,8 @@ def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pseudonym_key(spark: SparkSession) -> str:
     """The key in the session's setting ``riskline.pseudonym.key``; without it, a fixed one for trial runs."""
     return spark.conf.get("riskline.pseudonym.key", "trial")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document once passages that occur elsewhere are gone."""
+    return suffix_dedup.repeat_report(table(spark, tables_dir, "documents"))

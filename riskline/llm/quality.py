@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskline.llm.texts import text_slices
+from riskline.llm.texts import BACK, BASE, powers, text_slices
 
 BITS = 18
 #: Labelled documents that training reads, about.
@@ -37,14 +37,9 @@ FOLDED = np.arange(256, dtype=np.uint64)
 FOLDED[65:91] += np.uint64(32)
 FOLDED += np.uint64(1)
 
-BASE = 0x100000001B3
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    return np.multiply.accumulate(np.concatenate(([1], np.full(n, base, np.uint64))).astype(np.uint64))
-
-
 def features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Table slots of all features of a batch of texts, and the texts' offsets in them."""
     kinds = KINDS[data]
@@ -60,9 +55,9 @@ def features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     words = np.searchsorted(starts, offsets)
     if not len(starts):
         return np.zeros(0, np.int64), words * 3
-    powers, inverse = _powers(BASE, len(data)), _powers(pow(BASE, -1, 1 << 64), len(data))
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(FOLDED[data] * powers[:-1])))
-    hashes = (sums[ends] - sums[starts]) * inverse[starts] * MIX
+    up, down = powers(BASE, len(data)), powers(BACK, len(data))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(FOLDED[data] * up[:-1])))
+    hashes = (sums[ends] - sums[starts]) * down[starts] * MIX
     hashes ^= hashes >> np.uint64(32)
     head = np.zeros(len(starts), bool)
     head[words[:-1][words[:-1] < len(starts)]] = True
