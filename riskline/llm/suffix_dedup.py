@@ -4,7 +4,7 @@ Every byte is removed that lies in a string of ``LENGTH`` bytes which also start
 elsewhere.  Comparing all strings is spread over a cluster in three steps, each
 on far fewer rows than the one before:
 
-1. *Anchors.*  The strings that share the smallest hash among their 64-byte
+1. *Anchors.*  The strings that share the smallest hash among their 32-byte
    pieces are neighbours and make one row, keyed by that piece.  Equal strings
    have equal anchors, so a piece that occurs once settles all its strings.
    Rows that agree in their whole stretch of text are repeats.
@@ -28,10 +28,9 @@ from pyspark.sql import functions as F
 
 from riskline.llm.suffix_groups import suffix_array
 from riskline.llm.texts import BACK, BASE, powers, text_slices
-from riskline.session import fresh_path
 
 LENGTH = 200
-PIECE = 64
+PIECE = 32
 REACH = LENGTH - PIECE
 BLOCK = 17
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -39,8 +38,9 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 GROUP = 2_000
 SLICE = 1 << 20
 
-ANCHORS = "id long, print long, first int, strings int, anchor int, key long, whole long"
-BLOCKS = "id long, print long, first int, strings int, core long, before binary, after binary"
+#: ``place`` packs the first string, the number of strings and the anchor's distance from the first one.
+ANCHORS = "doc long, place long, key long, whole long"
+BLOCKS = "doc long, first int, strings int, core long, before binary, after binary"
 
 
 class Hashes:
@@ -90,14 +90,12 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
 
 def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, prints = (batch[c].to_numpy(zero_copy_only=False) for c in ("id", "print"))
+        docs = batch["doc"].to_numpy()
         for low, _, data, offsets in text_slices(batch["text"], SLICE):
             found = anchors(data, offsets)
-            rows = low + found.pop("text")
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[rows]), pa.array(prints[rows]), *(pa.array(found[c].astype(np.int32)) for c in ("first", "strings", "anchor")), pa.array(found["key"]), pa.array(found["whole"])],
-                ["id", "print", "first", "strings", "anchor", "key", "whole"],
-            )
+            place = (found["first"] << 16) | (found["strings"] << 8) | (found["anchor"] - found["first"])
+            columns = docs[low + found["text"]], place, found["key"], found["whole"]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc", "place", "key", "whole"])
 
 
 def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,17 +105,18 @@ def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for row in batch.to_pylist():
             text = row["text"].encode("utf-8", "surrogatepass")
-            for run in row["runs"]:
-                first, last = run["first"], run["first"] + run["strings"] - 1
-                for number in range((run["anchor"] - last) // BLOCK, (run["anchor"] - first) // BLOCK + 1):
-                    core = run["anchor"] - number * BLOCK
+            for place in row["places"]:
+                first = place >> 16
+                last, anchor = first + (place >> 8 & 255) - 1, first + (place & 255)
+                for number in range((anchor - last) // BLOCK, (anchor - first) // BLOCK + 1):
+                    core = anchor - number * BLOCK
                     begin, end = max(first, core - BLOCK + 1), min(last, core)
                     shared = text[core : core - BLOCK + 1 + LENGTH]
                     key = hashlib.blake2b(shared, digest_size=8, key=number.to_bytes(2, "little")).digest()
-                    rows.append((row["id"], row["print"], begin, end - begin + 1, int.from_bytes(key, "little", signed=True), text[begin:core], text[core + core_length : end + LENGTH]))
-        kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary()]
+                    rows.append((row["doc"], begin, end - begin + 1, int.from_bytes(key, "little", signed=True), text[begin:core], text[core + core_length : end + LENGTH]))
+        kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary()]
         columns = list(zip(*rows)) or [()] * len(kinds)
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["id", "print", "first", "strings", "core", "before", "after"])
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc", "first", "strings", "core", "before", "after"])
 
 
 def repeated_strings(blocks: list[tuple[int, bytes, bytes]]) -> list[int]:
@@ -187,31 +186,27 @@ def _masks(blocks: DataFrame) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """Where repeated strings begin: ``id``, ``print``, ``first`` string and number of ``strings`` in a row.
+    """Where repeated strings begin: ``doc``, ``first`` string and number of ``strings`` in a row.
 
-    ``docs`` has ``id``, ``text`` and ``print``, a hash of the text; rows with
-    equal ids and texts count as several documents.
+    ``docs`` has ``text`` and ``doc``, a number for each id and text; rows that
+    share it count as several documents.
     """
-    spark = docs.sparkSession
-    path = fresh_path(spark, "anchors")
-    docs.select("id", "print", "text").mapInArrow(_find_anchors, ANCHORS).write.parquet(path)
-    runs = spark.read.parquet(path)
-    wholes = runs.groupBy("key", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("id", "print", "first")).alias("one"))
-    keys = wholes.groupBy("key").agg(F.count("*").alias("kinds"), F.sum("copies").alias("rows")).where("rows > 1").select("key", "kinds")
-    seen = wholes.join(keys, "key").where("copies > 1 or kinds > 1").select("key", "whole", "copies", "kinds", "one").checkpoint()
-    known = runs.join(seen, ["key", "whole"])
-    full = known.where("copies > 1").select("id", "print", "first", "strings")
+    runs = docs.select("doc", "text").mapInArrow(_find_anchors, ANCHORS)
+    keys = runs.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1").select("key")
+    known = runs.join(keys, "key", "left_semi").checkpoint()  # the anchors are found twice, which takes less than keeping them
+    wholes = known.groupBy("key", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "place")).alias("one"))
+    kinds = wholes.groupBy("key").agg(F.count("*").alias("kinds"))
+    copied = known.join(wholes.where("copies > 1").select("key", "whole"), ["key", "whole"], "left_semi")
+    full = copied.select("doc", F.shiftright("place", 16).cast("int").alias("first"), F.shiftright("place", 8).bitwiseAND(255).cast("int").alias("strings"))
     # Of equal runs one stands for all when they are compared with others.
-    standing = (F.col("kinds") > 1) & (F.struct("id", "print", "first") == F.col("one"))
-    open_ = known.where(standing).groupBy("id", "print").agg(F.collect_set(F.struct("first", "strings", "anchor")).alias("runs"))
-    texts = docs.dropDuplicates(["id", "print"]).join(open_, ["id", "print"])
-    blocks = texts.select("id", "print", "text", "runs").mapInArrow(_cut_blocks, BLOCKS).checkpoint()
-    masks = _masks(blocks)
-    hits = blocks.join(masks, ["core", "before", "after"])
+    standing = wholes.join(kinds.where("kinds > 1"), "key").select("one.doc", "one.place")
+    texts = docs.join(standing.groupBy("doc").agg(F.collect_set("place").alias("places")), "doc")
+    blocks = texts.select("doc", "text", "places").mapInArrow(_cut_blocks, BLOCKS).checkpoint()
+    hits = blocks.join(_masks(blocks), ["core", "before", "after"])
     bits = F.filter(F.sequence(F.lit(0), F.lit(BLOCK - 1)), lambda i: F.col("mask").bitwiseAND(F.call_function("shiftleft", F.lit(1), i)) != 0)
     core = F.col("first") + F.length("before")
     within = lambda start: (start >= F.col("first")) & (start < F.col("first") + F.col("strings"))
-    single = hits.select("id", "print", F.explode(F.filter(F.transform(bits, lambda i: core - i), within)).alias("first"), F.lit(1).alias("strings"))
+    single = hits.select("doc", F.explode(F.filter(F.transform(bits, lambda i: core - i), within)).alias("first"), F.lit(1).alias("strings"))
     return full.union(single)
 
 
@@ -244,10 +239,9 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     200 bytes lose nothing.  All copies of a passage go, the first one too.
     """
     plain = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    plain = plain.withColumn("print", F.xxhash64("text"))
-    spans = repeated_spans(plain).groupBy("id", "print").agg(F.collect_set(F.struct("first", "strings")).alias("spans"))
-    spans = spans.select(F.col("id").alias("of"), F.col("print").alias("of_print"), "spans")
-    joined = plain.join(spans, F.col("id").eqNullSafe(F.col("of")) & (F.col("print") == F.col("of_print")), "left").select("id", "text", "spans")
+    plain = plain.withColumn("doc", F.xxhash64("id", "text"))
+    spans = repeated_spans(plain).groupBy("doc").agg(F.collect_set(F.struct("first", "strings")).alias("spans"))
+    joined = plain.join(spans, "doc", "left").select("id", "text", "spans")
     return joined.mapInArrow(_cut_out, "id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_column)
 
 
