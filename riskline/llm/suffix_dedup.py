@@ -98,13 +98,29 @@ def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc", "place", "key", "whole"])
 
 
+@F.arrow_udf("binary")
+def packed(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Texts compressed for a shuffle, which moves them whole."""
+    from zstandard import ZstdCompressor
+
+    packer = ZstdCompressor(level=1)
+    for batch in texts:
+        yield pa.array([packer.compress((text or "").encode("utf-8", "surrogatepass")) for text in batch.to_pylist()], pa.binary())
+
+
+def _unpacked(text: bytes) -> bytes:
+    from zstandard import ZstdDecompressor
+
+    return ZstdDecompressor().decompress(text)
+
+
 def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of strings around open anchors, with the text on both sides of what they share."""
     core_length = LENGTH - BLOCK + 1
     for batch in batches:
         rows = []
         for row in batch.to_pylist():
-            text = row["text"].encode("utf-8", "surrogatepass")
+            text = _unpacked(row["packed"])
             for place in row["places"]:
                 first = place >> 16
                 last, anchor = first + (place >> 8 & 255) - 1, first + (place & 255)
@@ -200,8 +216,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     full = copied.select("doc", F.shiftright("place", 16).cast("int").alias("first"), F.shiftright("place", 8).bitwiseAND(255).cast("int").alias("strings"))
     # Of equal runs one stands for all when they are compared with others.
     standing = wholes.join(kinds.where("kinds > 1"), "key").select("one.doc", "one.place")
-    texts = docs.join(standing.groupBy("doc").agg(F.collect_set("place").alias("places")), "doc")
-    blocks = texts.select("doc", "text", "places").mapInArrow(_cut_blocks, BLOCKS).checkpoint()
+    texts = docs.select("doc", packed("text").alias("packed")).join(standing.groupBy("doc").agg(F.collect_set("place").alias("places")), "doc")
+    blocks = texts.select("doc", "packed", "places").mapInArrow(_cut_blocks, BLOCKS).checkpoint()
     hits = blocks.join(_masks(blocks), ["core", "before", "after"])
     bits = F.filter(F.sequence(F.lit(0), F.lit(BLOCK - 1)), lambda i: F.col("mask").bitwiseAND(F.call_function("shiftleft", F.lit(1), i)) != 0)
     core = F.col("first") + F.length("before")
@@ -215,7 +231,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for row in batch.to_pylist():
-            text = (row["text"] or "").encode("utf-8", "surrogatepass")
+            text = _unpacked(row["packed"])
             kept, at, removed, spans, end = [], 0, 0, 0, -1
             for span in sorted(row["spans"] or [], key=lambda s: s["first"]):
                 begin, stop = span["first"], span["first"] + span["strings"] - 1 + LENGTH
@@ -241,7 +257,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     plain = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
     plain = plain.withColumn("doc", F.xxhash64("id", "text"))
     spans = repeated_spans(plain).groupBy("doc").agg(F.collect_set(F.struct("first", "strings")).alias("spans"))
-    joined = plain.join(spans, "doc", "left").select("id", "text", "spans")
+    joined = plain.select("id", "doc", packed("text").alias("packed")).join(spans, "doc", "left").select("id", "packed", "spans")
     return joined.mapInArrow(_cut_out, "id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_column)
 
 
