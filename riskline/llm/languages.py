@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from riskline.llm.texts import join_words, text_slices, word_table
 
 BITS = 16
-#: Texts that the language profiles are learnt from, about, in so many tasks.
+#: Texts that the language profiles are learnt from, about, in so many parts for each language.
 PROFILE_ROWS, PROFILE_TASKS = 8_000, 8
 #: n-grams in one text overlap and are far from independent: at most so many count in full.
 EFFECTIVE_GRAMS = 40.0
@@ -58,20 +59,16 @@ def learn_profiles(texts: DataFrame, rows: int = PROFILE_ROWS) -> tuple[list[str
     share = min(1.0, rows / max(known.count(), 1))
     sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str, np.ndarray] = {}
-        for batch in batches:
-            langs = batch["lang"].to_pylist()
-            for low, _, data, offsets in text_slices(batch["text"]):
-                slots, ends = gram_slots(data, offsets)
-                for i in range(len(offsets) - 1):
-                    own = np.bincount(slots[ends[i] : ends[i + 1]], minlength=1 << BITS)
-                    totals[langs[low + i]] = totals.get(langs[low + i], 0) + own
-        if totals:
-            yield pa.RecordBatch.from_arrays([pa.array(list(totals)), pa.array([t.astype(np.int64).tobytes() for t in totals.values()])], ["lang", "counts"])
+    def count(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        total = np.zeros(1 << BITS, np.int64)
+        for _, _, data, offsets in text_slices(pa.array(group["text"], pa.string())):
+            slots, ends = gram_slots(data, offsets)
+            total += np.bincount(slots[ends[0] : ends[-1]], minlength=1 << BITS)
+        return pd.DataFrame({"lang": [key[0]], "counts": [total.tobytes()]})
 
+    counted = sample.groupBy("lang", F.pmod(F.xxhash64("text"), F.lit(PROFILE_TASKS))).applyInPandas(count, "lang string, counts binary")
     sums: dict[str, np.ndarray] = {}
-    for row in sample.repartition(PROFILE_TASKS, "text").mapInArrow(count, "lang string, counts binary").toLocalIterator():
+    for row in counted.collect():
         sums[row["lang"]] = sums.get(row["lang"], 0) + np.frombuffer(row["counts"], np.int64)
     langs = sorted(sums)
     table = np.array([np.log((sums[x] + 0.5) / (sums[x].sum() + 0.5 * (1 << BITS))) for x in langs], np.float32)

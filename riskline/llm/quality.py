@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,23 +91,20 @@ class Leader:
         self.n[slots] += slope**2
 
 
-def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _train(shard: pd.DataFrame) -> pd.DataFrame:
+    shard = shard.sort_values(["key", "label"], ignore_index=True)
     rows = []
-    for batch in batches:
-        keys, labels = batch["key"].to_pylist(), batch["label"].to_pylist()
-        for low, _, data, offsets in text_slices(batch["text"]):
-            slots, ends = features(data, offsets)
-            for i, (a, b) in enumerate(zip(ends[:-1], ends[1:])):
-                used, counts = np.unique(slots[a:b], return_counts=True)
-                values = counts * (SCALE / max(b - a, 1))
-                rows.append((keys[low + i], labels[low + i], np.append(used, 1 << BITS).astype(np.int32), np.append(values, 1.0).astype(np.float32)))
-    if rows:
-        leader = Leader()
-        rows.sort(key=lambda r: r[:2])
-        for _ in range(EPOCHS):
-            for _, label, slots, values in rows:
-                leader.learn(slots, values, label)
-        yield pa.RecordBatch.from_arrays([pa.array([len(rows)]), pa.array([leader.weights().astype(np.float32).tobytes()])], ["rows", "weights"])
+    for low, _, data, offsets in text_slices(pa.array(shard["text"], pa.string())):
+        slots, ends = features(data, offsets)
+        for i, (a, b) in enumerate(zip(ends[:-1], ends[1:])):
+            used, counts = np.unique(slots[a:b], return_counts=True)
+            values = counts * (SCALE / max(b - a, 1))
+            rows.append((shard["label"][low + i], np.append(used, 1 << BITS).astype(np.int32), np.append(values, 1.0).astype(np.float32)))
+    leader = Leader()
+    for _ in range(EPOCHS):
+        for label, slots, values in rows:
+            leader.learn(slots, values, label)
+    return pd.DataFrame({"rows": [len(rows)], "weights": [leader.weights().astype(np.float32).tobytes()]})
 
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS, label_column: str = "quality") -> np.ndarray:
@@ -124,7 +122,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS, label_colu
     joined = docs.where(chosen).select("doc_id", "text").join(labelled.where(chosen), "doc_id")
     sample = joined.select(F.xxhash64("doc_id", "text").alias("key"), "label", "text")
     shards = int(np.clip(min(rows, there) // SHARD_ROWS, 1, SHARDS))
-    learnt = sample.repartition(shards, "key").mapInArrow(_train, "rows long, weights binary").collect()
+    learnt = sample.groupBy(F.pmod("key", F.lit(shards))).applyInPandas(_train, "rows long, weights binary").collect()
     total = sum(r["rows"] for r in learnt)
     average = np.zeros((1 << BITS) + 1, np.float32)
     for r in sorted(learnt, key=lambda r: bytes(r["weights"])):

@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskline.llm.suffix_groups import suffix_array
@@ -98,14 +98,18 @@ def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc", "place", "key", "whole"])
 
 
-@F.arrow_udf("binary")
-def packed(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def packed(text: Column) -> Column:
     """Texts compressed for a shuffle, which moves them whole."""
-    from zstandard import ZstdCompressor
 
-    packer = ZstdCompressor(level=1)
-    for batch in texts:
-        yield pa.array([packer.compress((text or "").encode("utf-8", "surrogatepass")) for text in batch.to_pylist()], pa.binary())
+    @F.arrow_udf("binary")
+    def pack(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        from zstandard import ZstdCompressor
+
+        packer = ZstdCompressor(level=1)
+        for batch in texts:
+            yield pa.array([packer.compress((t or "").encode("utf-8", "surrogatepass")) for t in batch.to_pylist()], pa.binary())
+
+    return pack(text)
 
 
 def _unpacked(text: bytes) -> bytes:
@@ -216,7 +220,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     full = copied.select("doc", F.shiftright("place", 16).cast("int").alias("first"), F.shiftright("place", 8).bitwiseAND(255).cast("int").alias("strings"))
     # Of equal runs one stands for all when they are compared with others.
     standing = wholes.join(kinds.where("kinds > 1"), "key").select("one.doc", "one.place")
-    texts = docs.select("doc", packed("text").alias("packed")).join(standing.groupBy("doc").agg(F.collect_set("place").alias("places")), "doc")
+    texts = docs.select("doc", packed(F.col("text")).alias("packed")).join(standing.groupBy("doc").agg(F.collect_set("place").alias("places")), "doc")
     blocks = texts.select("doc", "packed", "places").mapInArrow(_cut_blocks, BLOCKS).checkpoint()
     hits = blocks.join(_masks(blocks), ["core", "before", "after"])
     bits = F.filter(F.sequence(F.lit(0), F.lit(BLOCK - 1)), lambda i: F.col("mask").bitwiseAND(F.call_function("shiftleft", F.lit(1), i)) != 0)
@@ -257,7 +261,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     plain = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
     plain = plain.withColumn("doc", F.xxhash64("id", "text"))
     spans = repeated_spans(plain).groupBy("doc").agg(F.collect_set(F.struct("first", "strings")).alias("spans"))
-    joined = plain.select("id", "doc", packed("text").alias("packed")).join(spans, "doc", "left").select("id", "packed", "spans")
+    joined = plain.select("id", "doc", packed(F.col("text")).alias("packed")).join(spans, "doc", "left").select("id", "packed", "spans")
     return joined.mapInArrow(_cut_out, "id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_column)
 
 
