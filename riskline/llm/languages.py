@@ -23,7 +23,7 @@ from riskline.llm.texts import join_words, text_slices, word_table
 
 BITS = 16
 #: Texts that the language profiles are learnt from, about, in so many parts for each language.
-PROFILE_ROWS, PROFILE_TASKS = 8_000, 8
+PROFILE_ROWS, PROFILE_TASKS = 8_000, 2
 #: n-grams in one text overlap and are far from independent: at most so many count in full.
 EFFECTIVE_GRAMS = 40.0
 DECLARED_RIGHT = 0.9
