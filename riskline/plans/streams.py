@@ -16,22 +16,18 @@ from riskline.streaming import telemetry as ST
 
 def request_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = fresh_path(spark, "request_counts"), fresh_path(spark, "request_counts_ckpt")
-    q = ST.start_request_counts(spark, tables_dir, out, ckpt, pattern="request_log.parquet")
-    q.awaitTermination()
-    return ST.latest_versions(spark, out, ["method", "endpoint", "http_status"]).select("method", "endpoint", "http_status", "requests")
+    ST.start_request_counts(spark, tables_dir, out, ckpt, pattern="request_log.parquet").awaitTermination()
+    return ST.request_counts(spark, out)
 
 
 def request_monitor_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    panel, rates, ckpt = fresh_path(spark, "monitor_panel"), fresh_path(spark, "monitor_rates"), fresh_path(spark, "monitor_ckpt")
-    q1, q2 = ST.start_request_monitor(spark, tables_dir, panel, rates, ckpt, pattern="request_log.parquet")
-    q1.awaitTermination()
-    q2.awaitTermination()
-    return ST.latest_versions(spark, panel, ["window_start", "endpoint"]).select("window_start", "endpoint", "requests", "rate", "p95_latency_s")
+    out, ckpt = fresh_path(spark, "monitor"), fresh_path(spark, "monitor_ckpt")
+    ST.start_request_monitor(spark, tables_dir, out, ckpt, pattern="request_log.parquet").awaitTermination()
+    return ST.current_results(spark, out).select("window_start", "endpoint", "requests", "rate", "p95_latency_s")
 
 
 def score_request_stream(spark: SparkSession, tables_dir: str, version: str = DEFAULT_VERSION) -> DataFrame:
     model = stored_model(spark, tables_dir, version)
-    acc, rej, ckpt = fresh_path(spark, "scored_requests"), fresh_path(spark, "rejected_requests"), fresh_path(spark, "scoring_ckpt")
-    q = SS.start_scoring(spark, tables_dir, model, acc, rej, ckpt, pattern="score_requests.parquet")
-    q.awaitTermination()
-    return SS.scoring_results(spark, acc, rej)
+    out, ckpt = fresh_path(spark, "scored_requests"), fresh_path(spark, "scoring_ckpt")
+    SS.start_scoring(spark, tables_dir, model, out, ckpt, pattern="score_requests.parquet").awaitTermination()
+    return SS.scoring_results(spark, out)

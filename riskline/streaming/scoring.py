@@ -1,58 +1,36 @@
 """Streaming scoring of JSON requests with a stored model.
 
 The model's terms are read once when the query starts and compiled into one
-column expression, so each micro-batch is a stateless projection; the only
-state is the watermark-bounded set of request ids already seen (a repeated
-delivery is an exact copy, including its landing time).  Accepted and
-rejected records go to two append-only tables tagged with the batch id, and
-readers keep one row per (request_id, item): an upsert that survives replays.
+column expression, so scoring keeps no state.  Each micro-batch writes its
+records to a folder of its own and replaces it when it is replayed.  A request
+delivered again has the same content and so the same result; readers keep one
+row per (request_id, item), however late the copy lands.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from riskline.operators.scoring import TermModel
 from riskline.plans.scoring import score_requests
 from riskline.schema import SCORE_REQUEST_SCHEMA
-from riskline.streaming.telemetry import latest_versions
 
 
-def start_scoring(
-    spark: SparkSession, source: str, model: TermModel, accepted_path: str, rejected_path: str, checkpoint: str,
-    delay: str = "1 hour", pattern: str | None = None,
-):
-    """Score request bodies landing as parquet files in ``source``."""
+def start_scoring(spark: SparkSession, source: str, model: TermModel, out_path: str, checkpoint: str, pattern: str | None = None) -> StreamingQuery:
+    """Score request bodies landing as parquet files in ``source``; rejected records are filed apart from accepted ones."""
     reader = spark.readStream.schema(SCORE_REQUEST_SCHEMA)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
-    stream = reader.parquet(source)
-    unique = stream.withWatermark("landed_ts", delay).dropDuplicates(["request_id", "landed_ts"])
-    scored = score_requests(unique, model)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
-        tagged.where(F.col("accepted")).write.mode("append").parquet(accepted_path)
-        tagged.where(~F.col("accepted")).write.mode("append").parquet(rejected_path)
-        tagged.unpersist()
-
-    return (
-        scored.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-        .foreachBatch(write).trigger(availableNow=True).start()
-    )
-
-
-def scoring_results(spark: SparkSession, accepted_path: str, rejected_path: str) -> DataFrame:
-    """Current result: one row per (request_id, item) across both tables."""
-    parts = []
-    for p in (accepted_path, rejected_path):
-        try:
-            parts.append(latest_versions(spark, p, ["request_id", "item"]))
-        except Exception as err:  # a table with no batch written yet does not exist
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("request_id", "item", "client_id", "accepted", "reason", "score", "prediction", "confidence")
+        score_requests(batch, model).write.mode("overwrite").partitionBy("accepted").parquet(f"{out_path}/batch={batch_id}")
+
+    return reader.parquet(source).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).trigger(availableNow=True).start()
+
+
+def scoring_results(spark: SparkSession, out_path: str) -> DataFrame:
+    """Current result: one row per (request_id, item), accepted or rejected."""
+    rows = spark.read.parquet(out_path).dropDuplicates(["request_id", "item"])
+    return rows.select("request_id", "item", "client_id", F.col("accepted").cast("boolean").alias("accepted"), "reason", "score", "prediction", "confidence")

@@ -1,18 +1,20 @@
 """Structured Streaming jobs over the request log.
 
-Both jobs read the log as a stream with its declared schema, merge repeated
-log lines by event id with watermark-bounded state (repeats are exact copies,
-so they share their timestamps), aggregate with the same expressions as the
-batch jobs, and write every micro-batch's changed rows to an append-only
-table tagged with the batch id.  The latest version of each key is the
-current answer.  Writes are idempotent per batch id and the query state lives
-in the checkpoint, so a restart neither loses nor double counts.
+Every micro-batch is added to an event table partitioned by event day, and the
+results of the days it touches are computed anew from that table.  So an event
+counts however late it lands, and a stream keeps no state but its checkpoint.
+A batch writes to folders of its own and replaces them when it is replayed, so
+a restart neither loses nor double counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as dt
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from riskline.operators import telemetry as T
 from riskline.schema import REQUEST_LOG_SCHEMA
@@ -29,65 +31,65 @@ def read_log_stream(spark: SparkSession, folder: str, pattern: str | None = None
     return reader.parquet(folder)
 
 
-def _upsert_log_writer(out_path: str):
-    """foreachBatch sink: append the batch's rows tagged with its id.  A
-    replayed batch writes the same rows under the same id, which readers
-    treat as one copy."""
+def distinct_events(rows: DataFrame) -> DataFrame:
+    """Events with repeated log lines merged and status 500 for failures."""
+    return rows.dropDuplicates(["event_id"]).select(
+        "event_id", "ts", "logged_ts", "pod", "client_id", "method", "endpoint",
+        T.status().alias("http_status"), F.col("http_status").isNull().alias("failed"), "latency_s",
+    )
+
+
+def start_daily_results(
+    stream: DataFrame, out_path: str, checkpoint: str, compute: Callable[[DataFrame], DataFrame], result_ts: str | None = None
+) -> StreamingQuery:
+    """Keep ``compute(events)`` up to date for each day.
+
+    ``compute`` gets the distinct events of some days with their ``day``.  With
+    ``result_ts``, a column of its result that may lie up to a day before the
+    event (as the start of a window over midnight), results are filed under that
+    column's day; else ``compute`` keeps ``day`` itself.
+    """
+    spark = stream.sparkSession
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(out_path)
-    return write
+        batch.withColumn("day", F.to_date("ts")).write.mode("overwrite").partitionBy("day").parquet(f"{out_path}/events/batch={batch_id}")
+        events = spark.read.schema(batch.schema.add("batch", "long").add("day", "date")).parquet(f"{out_path}/events")
+        landed = [r["day"] for r in events.where(F.col("batch") == batch_id).select("day").distinct().collect()]
+        touched = sorted({day - dt.timedelta(days=n) for day in landed for n in range(2 if result_ts else 1)})
+        read = sorted({day + dt.timedelta(days=n) for day in touched for n in range(2 if result_ts else 1)})
+        rows = events.where(F.col("day").isin(read)).drop("batch")
+        results = compute(distinct_events(rows).withColumn("day", F.to_date("ts")))
+        if result_ts:
+            results = results.withColumn("day", F.to_date(result_ts)).where(F.col("day").isin(touched))
+        results.write.mode("overwrite").parquet(f"{out_path}/results/batch={batch_id}")
 
+    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).trigger(availableNow=True).start()
 
-def latest_versions(spark: SparkSession, out_path: str, keys: list[str]) -> DataFrame:
-    """Current value of each key: the row from its highest batch id."""
-    rows = spark.read.parquet(out_path).dropDuplicates([*keys, "batch_id"])
-    latest = rows.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(latest, [*keys, "batch_id"]).drop("batch_id")
 
+def current_results(spark: SparkSession, out_path: str) -> DataFrame:
+    """Each day's results from the last batch that touched it."""
+    rows = spark.read.parquet(f"{out_path}/results")
+    latest = rows.groupBy("day").agg(F.max("batch").alias("batch"))
+    return rows.join(F.broadcast(latest), ["day", "batch"]).drop("batch")  # one row a day
 
-def deduplicated_events(stream: DataFrame, delay: str) -> DataFrame:
-    """Stream events with repeated lines merged and status 500 for failures.
-    Repeats are exact copies, so keying on (event_id, ts) under a watermark on
-    ts keeps the de-duplication state bounded."""
-    marked = stream.withWatermark("ts", delay).dropDuplicates(["event_id", "ts"])
-    return marked.select(
-        "event_id", "ts", "logged_ts", "pod", "client_id", "method", "endpoint",
-        T.status().alias("http_status"), F.col("http_status").isNull().alias("failed"), "latency_s",
-    )
 
+def start_request_counts(spark: SparkSession, source: str, out_path: str, checkpoint: str, pattern: str | None = None) -> StreamingQuery:
+    """Running request counts by day, method, endpoint and status."""
+    counts = lambda events: events.groupBy("day", "method", "endpoint", "http_status").agg(F.count("*").alias("requests"))
+    return start_daily_results(read_log_stream(spark, source, pattern), out_path, checkpoint, counts)
 
-def start_request_counts(spark: SparkSession, source: str, out_path: str, checkpoint: str, delay: str = "1 hour", pattern: str | None = None):
-    """Running request counts by method, endpoint and status (update mode)."""
-    events = deduplicated_events(read_log_stream(spark, source, pattern), delay)
-    counts = T.request_counts(events)
-    return (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert_log_writer(out_path))
-        .trigger(availableNow=True)
-        .start()
-    )
 
+def request_counts(spark: SparkSession, out_path: str) -> DataFrame:
+    """Requests so far by method, endpoint and status."""
+    return current_results(spark, out_path).groupBy("method", "endpoint", "http_status").agg(F.sum("requests").alias("requests"))
 
-def start_request_monitor(
-    spark: SparkSession, source: str, panel_path: str, rate_path: str, checkpoint: str, delay: str = "1 hour", pattern: str | None = None
-):
-    """The two dashboard panels per endpoint and trailing minute (request rate
-    and interpolated p95 latency), plus the per-series rate table.  The
-    watermark delay bounds window state; requests later than it would be
-    dropped, so it is set well above the log's lateness."""
-    events = deduplicated_events(read_log_stream(spark, source, pattern), delay)
-    panel = T.with_quantile(T.windowed_latency(events, ["endpoint"]), 0.95).select(
-        F.col("w.start").alias("window_start"), "endpoint", "requests",
-        (F.col("requests") / 60.0).alias("rate"), "p95_latency_s",
-    )
-    rates = T.request_rate(events)
-    q1 = (
-        panel.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/panel")
-        .foreachBatch(_upsert_log_writer(panel_path)).trigger(availableNow=True).start()
-    )
-    q2 = (
-        rates.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/rates")
-        .foreachBatch(_upsert_log_writer(rate_path)).trigger(availableNow=True).start()
-    )
-    return q1, q2
+
+def start_request_monitor(spark: SparkSession, source: str, out_path: str, checkpoint: str, pattern: str | None = None) -> StreamingQuery:
+    """The two dashboard panels per endpoint and trailing minute: request rate and interpolated p95 latency."""
+
+    def panel(events: DataFrame) -> DataFrame:
+        return T.with_quantile(T.windowed_latency(events, ["endpoint"]), 0.95).select(
+            F.col("w.start").alias("window_start"), "endpoint", "requests", (F.col("requests") / 60.0).alias("rate"), "p95_latency_s",
+        )
+
+    return start_daily_results(read_log_stream(spark, source, pattern), out_path, checkpoint, panel, result_ts="window_start")

@@ -10,6 +10,8 @@ from riskline.plans import streams
 from riskline.plans import scoring_sql
 from riskline.plans import telemetry_sql
 from riskline.plans.common import read_table
+from riskline.plans.scoring import DEFAULT_VERSION, stored_model
+from riskline.streaming import scoring as SS
 from riskline.streaming import telemetry as ST
 
 
@@ -25,22 +27,32 @@ def test_score_stream_equals_batch(spark, sf0001):
     assert_same(streams.score_request_stream(spark, sf0001), scoring_sql.SCORE_REQUEST_STREAM_SQL, sf0001)
 
 
-def test_restart_neither_loses_nor_double_counts(spark, sf0001):
+def land(rows, folder):
+    rows.coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_late_events_count_after_a_restart(spark, sf0001):
+    """The later part of the log lands first; the earlier part, days late and with repeated lines, lands after a restart."""
     log = read_table(spark, sf0001, "request_log")
-    cut = log.agg(F.percentile_approx(F.unix_micros("logged_ts"), 0.5)).first()[0]
-    first = log.where(F.unix_micros("logged_ts") <= cut)
-    second = log.where(F.unix_micros("logged_ts") > cut)
-    # A repeated delivery of early lines arrives with the second file.
-    second = second.unionByName(first.limit(50))
+    cut = log.agg(F.percentile_approx(F.unix_micros("ts"), 0.5)).first()[0]
+    late, early = log.where(F.unix_micros("ts") <= cut), log.where(F.unix_micros("ts") > cut)
+    work = tempfile.mkdtemp(prefix="riskline-stream-")
+    for part in (early, late.unionByName(early.limit(50))):
+        land(part, f"{work}/in")
+        ST.start_request_counts(spark, f"{work}/in", f"{work}/counts", f"{work}/c1").awaitTermination()
+        ST.start_request_monitor(spark, f"{work}/in", f"{work}/monitor", f"{work}/c2").awaitTermination()
+    assert_same(ST.request_counts(spark, f"{work}/counts").select("method", "endpoint", "http_status", "requests"), telemetry_sql.REQUEST_COUNT_SQL, sf0001)
+    panel = ST.current_results(spark, f"{work}/monitor").select("window_start", "endpoint", "requests", "rate", "p95_latency_s")
+    assert_same(panel, telemetry_sql.REQUEST_MONITOR_SQL, sf0001)
+
+
+def test_late_requests_are_scored_once(spark, sf0001):
+    requests = read_table(spark, sf0001, "score_requests")
+    cut = requests.agg(F.percentile_approx(F.unix_micros("landed_ts"), 0.5)).first()[0]
+    late, early = requests.where(F.unix_micros("landed_ts") <= cut), requests.where(F.unix_micros("landed_ts") > cut)
     work = tempfile.mkdtemp(prefix="riskline-stream-")
-    src, out, ckpt = f"{work}/in", f"{work}/out", f"{work}/ckpt"
-    first.coalesce(1).write.mode("append").parquet(src)
-    ST.start_request_counts(spark, src, out, ckpt).awaitTermination()
-    mid = {tuple(r[:3]): r[3] for r in ST.latest_versions(spark, out, ["method", "endpoint", "http_status"]).collect()}
-    # The next file lands beside the first; the query restarts from its checkpoint.
-    second.coalesce(1).write.mode("append").parquet(src)
-    ST.start_request_counts(spark, src, out, ckpt).awaitTermination()
-    final = ST.latest_versions(spark, out, ["method", "endpoint", "http_status"])
-    assert_same(final.select("method", "endpoint", "http_status", "requests"), telemetry_sql.REQUEST_COUNT_SQL, sf0001)
-    got = {tuple(r[:3]): r[3] for r in final.collect()}
-    assert all(got[k] >= v for k, v in mid.items())
+    model = stored_model(spark, sf0001, DEFAULT_VERSION)
+    for part in (early, late.unionByName(early.limit(50))):
+        land(part, f"{work}/in")
+        SS.start_scoring(spark, f"{work}/in", model, f"{work}/out", f"{work}/ckpt").awaitTermination()
+    assert_same(SS.scoring_results(spark, f"{work}/out"), scoring_sql.SCORE_REQUEST_STREAM_SQL, sf0001)
