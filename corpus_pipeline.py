@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskline.llm import decontamination, mixing, pseudonyms, quality, simhash
 from riskline.llm.jobs import pseudonym_key, table
-from riskline.session import fresh_path
+from riskline.session import fresh_path, shared_dir
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -22,6 +22,7 @@ def drop_poor(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group, that with the smallest id."""
+    shared_dir(spark)
     return simhash.keep_one_of_each(docs)
 
 
@@ -38,6 +39,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that the mix draws; ``copies`` says how often each is used."""
+    shared_dir(spark)
     mixed = mixing.mix(docs, F.array("source")).where("copies > 0").select("doc_id", "copies", "taken")
     return docs.join(mixed, "doc_id")
 

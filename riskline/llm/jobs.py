@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskline.llm import decontamination, languages, mixing, pseudonyms, quality, simhash, suffix_dedup, token_counts, topk, warc
-from riskline.session import fresh_path, table_path
+from riskline.session import fresh_path, shared_dir, table_path
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One table; makes sure that there is a folder for checkpoints."""
+    shared_dir(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 
 
