@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from riskline.functions.ranking import null_safe_join, quantile_bucket, running_totals
 from riskline.functions.stats import safe_div
 from riskline.schema import CANDIDATE_ORDER, METRICS
+from riskline.session import shared_dir
 
 def _zero():
     return F.lit(0.0)
@@ -90,9 +91,9 @@ def roc_auc(scored: DataFrame, by: Sequence[str], label: str = "label", score: s
     per = _bucketed(_score_counts(scored, by, label, score), buckets)
     cum = running_totals(per, by, "__bucket", ["score"], ["neg"], ascending=True)
     # Twice the pair credit, kept integral: 2 * pos * neg_below + pos * neg.
-    credit = cum.groupBy(*by).agg(
-        F.sum(2 * F.col("pos") * (F.col("cum_neg") - F.col("neg")) + F.col("pos") * F.col("neg")).alias("__twice")
-    )
+    # Products of two counts outgrow 64 bits on large groups.
+    below = (2 * F.col("cum_neg") - F.col("neg")).cast("decimal(19,0)")
+    credit = cum.groupBy(*by).agg(F.sum(F.col("pos").cast("decimal(18,0)") * below).alias("__twice"))
     sizes = scored.groupBy(*by).agg(
         F.count_if(F.col(score).isNotNull() & (F.col(label) == 1)).alias("positives"),
         F.count_if(F.col(score).isNotNull() & (F.col(label) == 0)).alias("negatives"),
@@ -171,7 +172,8 @@ def roc_curve(scored: DataFrame, by: Sequence[str], label: str = "label", score:
     dropped, preceded by (0, 0) with a null threshold.  ``point`` numbers them
     from 0."""
     by = list(by)
-    cum = _descending_counts(scored, by, label, score, buckets)
+    shared_dir(scored.sparkSession)
+    cum = _descending_counts(scored, by, label, score, buckets).checkpoint()  # read six times below
     keys = [*by, "seq"]
     prev = cum.select(*by, (F.col("seq") + 1).alias("seq"), F.col("tp").alias("tp_prev"), F.col("fp").alias("fp_prev"))
     nxt = cum.select(*by, (F.col("seq") - 1).alias("seq"), F.col("tp").alias("tp_next"), F.col("fp").alias("fp_next"))

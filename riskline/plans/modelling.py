@@ -6,7 +6,9 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +21,7 @@ from riskline.operators import sampling as SM
 from riskline.operators import training as TR
 from riskline.plans.common import read_table, typed_exams
 from riskline.schema import MEASUREMENTS, METRICS
-from riskline.session import fresh_path, shuffle_partitions, table_path
+from riskline.session import fresh_path, table_path
 from riskline.sources import csv as csv_io
 from riskline.sources import models as MD
 from riskline.sources import records as R
@@ -30,6 +32,8 @@ log = logging.getLogger(__name__)
 
 SEED = 42
 FOLDS = 5
+#: Training rows of one cross-validation fit, about; held-out folds are always scored whole.
+CV_FIT_ROWS = 200_000
 
 # The tuning grid: 2 x 3 x 2 x 2 = 24 candidates.
 GRID = {
@@ -110,17 +114,12 @@ def stratified_kfold(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ fitting
 
-def _partitions(spark: SparkSession) -> int:
-    return max(1, shuffle_partitions(spark))
-
-
 def fit_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coefficients of preprocessing + L2 logistic regression fitted on all records."""
     exams = labelled_exams(spark, tables_dir).checkpoint()
     roles = FT.infer_roles(exams, MEASUREMENTS)
     fitted = TR.fit_candidate(
-        "logistic_regression", exams, roles.numeric, roles.categorical, lambda n: TR.logistic(n), {}, partitions=_partitions(spark)
-    )
+        "logistic_regression", exams, roles.numeric, roles.categorical, lambda n: TR.logistic(n), {})
     lr = fitted.pipeline.stages[-1]
     names = [n for n, _ in fitted.features.slots()]
     rows = [(n, float(w)) for n, w in zip(names, lr.coefficients.toArray())] + [("intercept", float(lr.intercept))]
@@ -133,8 +132,7 @@ def fit_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     roles = FT.infer_roles(train, MEASUREMENTS)
     fitted = TR.fit_candidate(
         "random_forest", train, roles.numeric, roles.categorical,
-        lambda n: TR.forest(TR.ForestParams(), SEED), TR.ForestParams().as_params(), partitions=_partitions(spark),
-    )
+        lambda n: TR.forest(TR.ForestParams(), SEED), TR.ForestParams().as_params())
     return TR.score(fitted.pipeline, test, ["record_id", "label"])
 
 
@@ -145,31 +143,40 @@ class FoldData:
     test: DataFrame
 
 
-def _folds(train: DataFrame, k: int = FOLDS) -> list[FoldData]:
+def _folds(train: DataFrame, k: int = FOLDS, fit_rows: int = CV_FIT_ROWS) -> list[FoldData]:
+    """Seeded folds.  Beyond ``fit_rows``, fits read a seeded share of the other folds, equal in both classes."""
     folds = SM.stratified_kfold(train, "record_id", "label", k, SEED).select("record_id", "fold")
     tagged = train.join(folds, "record_id").checkpoint()
+    share = min(1.0, fit_rows * k / max(tagged.count() * (k - 1), 1))
+    read = F.pmod(F.xxhash64(F.lit(SEED), "record_id"), F.lit(1_000_000)) < int(share * 1_000_000)
     return [
-        FoldData(f, tagged.where(F.col("fold") != f).drop("fold"), tagged.where(F.col("fold") == f).drop("fold"))
+        FoldData(f, tagged.where((F.col("fold") != f) & read).drop("fold"), tagged.where(F.col("fold") == f).drop("fold"))
         for f in range(k)
     ]
 
 
+def _held_out_scores(spark: SparkSession, tasks: list[Callable[[], DataFrame]]) -> DataFrame:
+    """Scores of independent fits, each written as soon as its model is there, so that no plan holds many models."""
+    path = fresh_path(spark, "fold_scores")
+
+    def written(number: int, task: Callable[[], DataFrame]) -> None:
+        task().write.parquet(f"{path}/fit={number}")
+
+    TR.run_parallel([partial(written, i, task) for i, task in enumerate(tasks)], workers=min(8, spark.sparkContext.defaultParallelism))
+    return spark.read.parquet(path).drop("fit")
+
+
 def _cv_scores(spark, folds: list[FoldData], roles: FT.Roles, candidates: dict[str, tuple]) -> DataFrame:
     """Held-out scores of every candidate on every fold; preprocessing and
     model are refitted on the other folds each time."""
-    tasks = []
-    for name, (make, params) in candidates.items():
-        for fd in folds:
-            def task(name=name, make=make, params=params, fd=fd):
-                fitted = TR.fit_candidate(name, fd.train, roles.numeric, roles.categorical, make, params, partitions=_partitions(spark))
-                scored = TR.score(fitted.pipeline, fd.test, ["record_id", "label"])
-                return scored.select(F.lit(name).alias("model_name"), F.lit(fd.fold).alias("fold"), "label", "score", "prediction")
-            tasks.append(task)
-    parts = TR.run_parallel(tasks)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+    def task(name: str, fd: FoldData) -> DataFrame:
+        make, params = candidates[name]
+        fitted = TR.fit_candidate(name, fd.train, roles.numeric, roles.categorical, make, params)
+        scored = TR.score(fitted.pipeline, fd.test, ["record_id", "label"])
+        return scored.select(F.lit(name).alias("model_name"), F.lit(fd.fold).alias("fold"), "label", "score", "prediction")
+
+    return _held_out_scores(spark, [partial(task, name, fd) for name in candidates for fd in folds])
 
 
 def _base_candidates() -> dict[str, tuple]:
@@ -192,6 +199,7 @@ def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
 class GridResult:
     table: DataFrame
     best: TR.ForestParams
+    cv: dict[str, float]
     refit: TR.FittedModel | None = None
 
 
@@ -210,32 +218,24 @@ def run_grid_search(spark: SparkSession, train: DataFrame, roles: FT.Roles, grid
     for fd in folds:
         feats = FT.fit_features(fd.train, roles.numeric, roles.categorical)
         prep = feats.pipeline_model()
-        tr = TR.stable_order(prep.transform(fd.train).withColumn("__y", F.col("label").cast("double")), "record_id", _partitions(spark)).checkpoint()
+        labelled = prep.transform(fd.train).withColumn("__y", F.col("label").cast("double"))
+        tr = TR.stable_order(labelled, "record_id", TR.fit_partitions(spark, fd.train.count())).persist()
         te = prep.transform(fd.test).checkpoint()
         prepared.append((fd.fold, tr, te))
 
-    tasks = []
-    for key in spark_keys:
+    def task(key: tuple, fold: int, tr: DataFrame, te: DataFrame) -> DataFrame:
         params = TR.ForestParams(n_estimators=key[0], max_depth=key[1], min_samples_leaf=key[2], min_samples_split=2)
-        for fold, tr, te in prepared:
-            def task(params=params, key=key, fold=fold, tr=tr, te=te):
-                model = TR.forest(params, SEED).fit(tr)
-                out = model.transform(te)
-                s = vector_to_array(F.col("probability"))[1]
-                return out.select(F.lit(str(key)).alias("cand"), F.lit(fold).alias("fold"), "label", s.alias("score"), (s > 0.5).cast("int").alias("prediction"))
-            tasks.append(task)
-    parts = TR.run_parallel(tasks)
-    scored = parts[0]
-    for p in parts[1:]:
-        scored = scored.unionByName(p)
-    per_fold = E.evaluate(scored.checkpoint(), ["cand", "fold"]).select("cand", "fold", "accuracy", "roc_auc")
-    summary = {
-        r["cand"]: r
-        for r in per_fold.groupBy("cand").agg(
-            F.avg("accuracy").alias("mean_accuracy"), F.stddev_pop("accuracy").alias("std_accuracy"),
-            F.avg("roc_auc").alias("mean_roc_auc"), F.stddev_pop("roc_auc").alias("std_roc_auc"),
-        ).collect()
-    }
+        out = TR.forest(params, SEED).fit(tr).transform(te)
+        s = vector_to_array(F.col("probability"))[1]
+        return out.select(F.lit(str(key)).alias("cand"), F.lit(fold).alias("fold"), "label", s.alias("score"), (s > 0.5).cast("int").alias("prediction"))
+
+    scored = _held_out_scores(spark, [partial(task, key, *fold) for key in spark_keys for fold in prepared])
+    per_fold = E.evaluate(scored, ["cand", "fold"])
+    for _, tr, _ in prepared:
+        tr.unpersist()
+    summary: dict[str, dict[str, float]] = {}
+    for r in E.metric_summary(per_fold, ["cand"]).collect():
+        summary.setdefault(r["cand"], {}).update({f"mean_{r['metric']}": r["mean"], f"std_{r['metric']}": r["std"]})
     rows, best_i, best_auc = [], None, None
     for i, c in enumerate(cands):
         s = summary.get(str(c.spark_key())) if c.spark_expressible() else None
@@ -251,32 +251,17 @@ def run_grid_search(spark: SparkSession, train: DataFrame, roles: FT.Roles, grid
         "mean_accuracy double, std_accuracy double, mean_roc_auc double, std_roc_auc double, best boolean",
     )
     best = cands[best_i]
-    result = GridResult(table, best)
+    result = GridResult(table, best, summary[str(best.spark_key())])
     if refit:
         result.refit = TR.fit_candidate(
             "random_forest_tuned", train, roles.numeric, roles.categorical,
-            lambda n, b=best: TR.forest(b, SEED), {**best.as_params(), "random_state": str(SEED)}, partitions=_partitions(spark),
-        )
+            lambda n, b=best: TR.forest(b, SEED), {**best.as_params(), "random_state": str(SEED)})
     return result
 
 
-# Tuning and training are deterministic for a given session and table folder
-# (seeded splits, fixed partitioning), so jobs in one session share them.
-_TUNED: dict[tuple, GridResult] = {}
-_TRAINED: dict[tuple, "TrainingResult"] = {}
-
-
-def _session_key(spark: SparkSession, tables_dir: str) -> tuple:
-    return (spark.sparkContext.applicationId, tables_dir)
-
-
 def tuned_forest(spark: SparkSession, tables_dir: str) -> GridResult:
-    key = _session_key(spark, tables_dir)
-    if key not in _TUNED:
-        train, _ = _split_exams(spark, tables_dir)
-        roles = FT.infer_roles(train, MEASUREMENTS)
-        _TUNED[key] = run_grid_search(spark, train, roles)
-    return _TUNED[key]
+    train, _ = _split_exams(spark, tables_dir)
+    return run_grid_search(spark, train, FT.infer_roles(train, MEASUREMENTS))
 
 
 def grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -307,7 +292,7 @@ class TrainingResult:
     run_ids: list[str] = field(default_factory=list)
 
 
-def run_training(spark: SparkSession, raw_path: str, out_dir: str, grid: dict = GRID, tuned: GridResult | None = None) -> TrainingResult:
+def run_training(spark: SparkSession, raw_path: str, out_dir: str, grid: dict = GRID) -> TrainingResult:
     """Split, cross-validate, tune, evaluate on held-out rows, select the best
     model, save it with its metadata, log one run per candidate and write the
     comparison table and classification reports under ``out_dir``."""
@@ -323,11 +308,11 @@ def run_training(spark: SparkSession, raw_path: str, out_dir: str, grid: dict =
     cv_per_fold = E.evaluate(cv_scored, ["model_name", "fold"])
     cv_summary = E.metric_summary(cv_per_fold, ["model_name"]).checkpoint()
 
-    # Tuning (unless already done on the same split), then final fits on the whole training split.
-    tuned = tuned or run_grid_search(spark, train, roles, grid)
+    # Tuning, then final fits on the whole training split.
+    tuned = run_grid_search(spark, train, roles, grid)
     base = _base_candidates()
     fitted = {
-        name: TR.fit_candidate(name, train, roles.numeric, roles.categorical, make, params, partitions=_partitions(spark))
+        name: TR.fit_candidate(name, train, roles.numeric, roles.categorical, make, params)
         for name, (make, params) in base.items()
     }
     fitted["random_forest_tuned"] = tuned.refit
@@ -359,7 +344,7 @@ def run_training(spark: SparkSession, raw_path: str, out_dir: str, grid: dict =
     win_row = next(r for r in comp if r["model"] == selected)
     MD.save_model(
         spark, win.pipeline, model_path,
-        algorithm=type(win.pipeline.stages[-1]).__name__.replace("Model", ""),
+        algorithm=selected,
         hyperparameters=win.params,
         metrics={m: win_row[m] for m in METRICS},
         feature_names=roles.order,
@@ -376,8 +361,8 @@ def run_training(spark: SparkSession, raw_path: str, out_dir: str, grid: dict =
     tests = {r["model"]: r for r in comp}
     cv_rows = cv_summary.collect()
     for name in order:
-        cv_of = "random_forest" if name == "random_forest_tuned" else name
-        metric_rows = [(f"{k}_cv_{r['metric']}", r[k]) for r in cv_rows if r["model_name"] == cv_of for k in ("mean", "std")]
+        found = {f"{k}_{r['metric']}": r[k] for r in cv_rows if r["model_name"] == name for k in ("mean", "std")} or tuned.cv
+        metric_rows = [(f"{k}_cv_{m}", found[f"{k}_{m}"]) for m in METRICS for k in ("mean", "std")]
         metric_rows += [(m, tests[name][m]) for m in METRICS]
         mdf = spark.createDataFrame(metric_rows, "metric string, value double")
         run_ids.append(RN.append_run(spark, f"{out_dir}/runs", name, mdf, {**fitted[name].params, "cv_folds": str(FOLDS), "selected": str(name == selected)}))
@@ -386,12 +371,7 @@ def run_training(spark: SparkSession, raw_path: str, out_dir: str, grid: dict =
 
 
 def trained(spark: SparkSession, tables_dir: str) -> TrainingResult:
-    key = _session_key(spark, tables_dir)
-    if key not in _TRAINED:
-        _TRAINED[key] = run_training(
-            spark, table_path(tables_dir, "exam_records"), fresh_path(spark, "training"), tuned=tuned_forest(spark, tables_dir)
-        )
-    return _TRAINED[key]
+    return run_training(spark, table_path(tables_dir, "exam_records"), fresh_path(spark, "training"))
 
 
 def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -406,7 +386,7 @@ def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on all records, save, reload, and compare scores before and after."""
     exams = labelled_exams(spark, tables_dir).checkpoint()
     roles = FT.infer_roles(exams, MEASUREMENTS)
-    fitted = TR.fit_candidate("logistic_regression", exams, roles.numeric, roles.categorical, lambda n: TR.logistic(n), {}, partitions=_partitions(spark))
+    fitted = TR.fit_candidate("logistic_regression", exams, roles.numeric, roles.categorical, lambda n: TR.logistic(n), {})
     path = fresh_path(spark, "saved_model")
     MD.save_model(spark, fitted.pipeline, path, "LogisticRegression", {"C": "1.0"}, {}, roles.order, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     loaded = MD.load_model(path)
@@ -427,9 +407,9 @@ def run_history_best(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RN.best_runs(read_table(spark, tables_dir, "model_runs"), read_table(spark, tables_dir, "run_metrics"))
 
 
-def log_scored_runs(spark: SparkSession, scored: DataFrame, table: str) -> list[str]:
+def log_scored_runs(spark: SparkSession, scored: DataFrame, table: str, params: dict[str, dict[str, str]]) -> list[str]:
     """Append one run per model that has cross-validation scores: its CV means
-    and stds and its held-out metrics."""
+    and stds, its held-out metrics, and its parameters from ``params``."""
     cv = scored.where(F.col("split") == "cv")
     folds = E.evaluate(cv, ["model_name", "fold"])
     summary = E.metric_summary(folds, ["model_name"])
@@ -443,12 +423,19 @@ def log_scored_runs(spark: SparkSession, scored: DataFrame, table: str) -> list[
     rows = cv_long.unionByName(test_long.join(cv.select("model_name").distinct(), "model_name")).checkpoint()
     run_ids = []
     for m in sorted(models):
-        run_ids.append(RN.append_run(spark, table, m, rows.where(F.col("model_name") == m).select("metric", "value"), {"cv_folds": str(FOLDS)}))
+        run_ids.append(RN.append_run(spark, table, m, rows.where(F.col("model_name") == m).select("metric", "value"), {**params.get(m, {}), "cv_folds": str(FOLDS)}))
     return run_ids
 
 
+def logged_parameters(runs: DataFrame) -> dict[str, dict[str, str]]:
+    """Parameters of each model's last finished run."""
+    last = runs.where("status = 'FINISHED'").groupBy("model_name").agg(F.max_by("params", F.struct("start_ts", "run_id")).alias("params"))
+    return {r["model_name"]: {p["key"]: (p["value"] or "").strip() for p in r["params"] or []} for r in last.collect()}
+
+
 def run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = fresh_path(spark, "run_log")
-    ids = log_scored_runs(spark, read_table(spark, tables_dir, "scored_rows"), table)
+    known = {name: params for name, (_, params) in _base_candidates().items()}
+    ids = log_scored_runs(spark, read_table(spark, tables_dir, "scored_rows"), table, known | logged_parameters(read_table(spark, tables_dir, "model_runs")))
     runs = RN.read_run(spark, table, ids).where(F.col("kind") == "metric")
     return runs.select("run_name", F.col("key").alias("metric"), "value")
