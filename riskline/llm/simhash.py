@@ -135,8 +135,26 @@ def _leaf_links(prints: np.ndarray, bits: int) -> list[tuple[np.ndarray, np.ndar
     return [*links, (rest[moved], rest[label[moved]])]
 
 
+def _spanning(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Link each fingerprint straight to the smallest one that it is connected to."""
+    nodes, at = np.unique(np.concatenate((a, b)), return_inverse=True)
+    left, right = at[: len(a)], at[len(a) :]
+    label = np.arange(len(nodes))
+    while True:
+        lower = label.copy()
+        least = np.minimum(label[left], label[right])
+        for end in (left, right, label[left], label[right]):
+            np.minimum.at(lower, end, least)
+        lower = lower[lower]
+        if (lower == label).all():
+            break
+        label = lower
+    moved = np.flatnonzero(label != np.arange(len(nodes)))
+    return nodes[moved], nodes[label[moved]]
+
+
 def shard_links(prints: np.ndarray, shift: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links among fingerprints that agree in the band at ``shift`` but for one bit."""
+    """Links that connect fingerprints which agree in the band at ``shift`` but for one bit, fewer than there are fingerprints."""
     links, todo = [], [prints]
     while todo:
         some = todo.pop()
@@ -148,7 +166,7 @@ def shard_links(prints: np.ndarray, shift: int, bits: int) -> tuple[np.ndarray,
                 todo += [inner, outer]
                 continue
         links += _leaf_links(some, bits)
-    return np.concatenate([a for a, _ in links]), np.concatenate([b for _, b in links])
+    return _spanning(np.concatenate([a for a, _ in links]), np.concatenate([b for _, b in links]))
 
 
 def fingerprint_links(prints: DataFrame, bits: int = MAX_BITS) -> DataFrame:
