@@ -72,9 +72,11 @@ def simhash(text: Column, shingle: int = SHINGLE) -> Column:
 
 
 def _split(bands: np.ndarray, vantage: int) -> tuple[np.ndarray, int]:
-    """Distances to the vantage point, and the radius that halves them."""
+    """Distances to the vantage point, and the radius whose larger side is smallest; both sides hold the boundary."""
     away = np.bitwise_count(bands ^ vantage)
-    return away, int(np.median(away))
+    at = np.bincount(away, minlength=17)
+    inner = np.cumsum(at)
+    return away, int(np.argmin(np.maximum(inner, len(bands) - inner + at)))
 
 
 class Shards:
