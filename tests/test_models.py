@@ -43,7 +43,7 @@ def _numpy_logistic(x, y, c=1.0, iters=200):
 
 
 def test_logistic_matches_numpy_objective(spark, toy):
-    fitted = TR.fit_candidate("lr", toy, ["a", "b", "k"], ["cat"], lambda n: TR.logistic(n), {}, partitions=4)
+    fitted = TR.fit_candidate("lr", toy, ["a", "b", "k"], ["cat"], lambda n: TR.logistic(n), {})
     design = fitted.pipeline.stages[0].transform(toy).select(*[f"__slot{i}" for i in range(len(fitted.features.slots()))], "label")
     pdf = design.toPandas()
     x = pdf.drop(columns=["label"]).to_numpy()
@@ -54,20 +54,20 @@ def test_logistic_matches_numpy_objective(spark, toy):
 
 
 def test_forest_scores_and_importances(spark, toy):
-    fitted = TR.fit_candidate("rf", toy, ["a", "b"], ["cat"], lambda n: TR.forest(TR.ForestParams(n_estimators=20), 42), {}, partitions=4)
+    fitted = TR.fit_candidate("rf", toy, ["a", "b"], ["cat"], lambda n: TR.forest(TR.ForestParams(n_estimators=20), 42), {})
     imp = fitted.pipeline.stages[-1].featureImportances.toArray()
     assert abs(imp.sum() - 1.0) < 1e-9 and (imp >= 0).all()
     scored = TR.score(fitted.pipeline, toy, ["record_id", "label"])
     auc = E.roc_auc(scored, []).first()["roc_auc"]
     assert auc > 0.7
-    again = TR.fit_candidate("rf", toy.repartition(3), ["a", "b"], ["cat"], lambda n: TR.forest(TR.ForestParams(n_estimators=20), 42), {}, partitions=4)
+    again = TR.fit_candidate("rf", toy.repartition(3), ["a", "b"], ["cat"], lambda n: TR.forest(TR.ForestParams(n_estimators=20), 42), {})
     s1 = {r["record_id"]: r["score"] for r in scored.collect()}
     s2 = {r["record_id"]: r["score"] for r in TR.score(again.pipeline, toy, ["record_id", "label"]).collect()}
     assert s1 == s2
 
 
 def test_save_load_scores_identically(spark, toy, tmp_path):
-    fitted = TR.fit_candidate("lr", toy, ["a", "b"], ["cat"], lambda n: TR.logistic(n), {}, partitions=4)
+    fitted = TR.fit_candidate("lr", toy, ["a", "b"], ["cat"], lambda n: TR.logistic(n), {})
     import datetime as dt
 
     path = str(tmp_path / "model")
