@@ -86,6 +86,24 @@ def request_rate(events: DataFrame, by: Sequence[str] = ("method", "endpoint", "
     )
 
 
+def error_rates(events: DataFrame, by: Sequence[str] = ("endpoint",), size_s: int = 60, slide_s: int = 15) -> DataFrame:
+    """Shares of client (4xx) and server (5xx) errors per trailing window and group.
+
+    Requests are counted once per slice of ``slide_s`` seconds; only the counts
+    are copied into the windows that a slice lies in."""
+    start = F.window("ts", f"{slide_s} seconds")["start"]
+    between = lambda low: F.count_if(F.col("http_status").between(low, low + 99))
+    slices = events.groupBy(start.alias("slice"), *by).agg(F.count("*").alias("n"), between(400).alias("client"), between(500).alias("server"))
+    starts = F.array(*[F.col("slice") - F.expr(f"interval {back} seconds") for back in range(0, size_s, slide_s)])
+    windows = slices.withColumn("window_start", F.explode(starts)).groupBy("window_start", *by)
+    sums = windows.agg(F.sum("n").alias("requests"), F.sum("client").alias("client"), F.sum("server").alias("server"))
+    share = lambda count: count / F.col("requests")
+    return sums.select(
+        "window_start", *by, "requests", share(F.col("client")).alias("client_error_share"),
+        share(F.col("server")).alias("server_error_share"), share(F.col("client") + F.col("server")).alias("error_rate"),
+    )
+
+
 def windowed_latency(events: DataFrame, by: Sequence[str] = ("endpoint",), size_s: int = 60, slide_s: int = 15) -> DataFrame:
     """Per window and group: request count and cumulative latency bucket counts."""
     win = sliding_window("ts", f"{size_s} seconds", f"{slide_s} seconds")

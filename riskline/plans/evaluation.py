@@ -68,3 +68,26 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def select_best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.select_best(compare_models(spark, tables_dir)).select("model_name", "position", "roc_auc")
+
+
+def site_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out metrics per clinic site and model; rows without a known site form one group."""
+    site = F.nullif(F.lower(F.trim("site_code")), F.lit(""))
+    sites = read_table(spark, tables_dir, "exam_records").select("record_id", site.alias("site_code")).dropDuplicates(["record_id"])
+    held_out = read_table(spark, tables_dir, "scored_rows").where(_split_is("test"))
+    ev = E.evaluate(held_out.join(sites, "record_id", "left"), ["site_code", "model_name"])
+    return ev.select(
+        "site_code", "model_name", F.col("rows").alias("test_rows"), (F.col("tp") + F.col("fn")).alias("positives"),
+        "accuracy", "precision", "recall", "f1", "roc_auc",
+    )
+
+
+def calibration_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean score and observed risk per model and tenth of the score range, for models whose scores are probabilities."""
+    scored = _scored(spark, tables_dir).where(_split_is("test") & F.col("score").isNotNull() & ~F.isnan("score"))
+    edges = [F.when(F.col("score") >= i / 10, 1).otherwise(0) for i in range(1, 10)]
+    bins = scored.groupBy("model_name", sum(edges[1:], edges[0]).alias("bin")).agg(
+        F.count("*").alias("scored"), F.avg("score").alias("mean_score"), F.avg((F.col("label") == 1).cast("int")).alias("positive_share"),
+    )
+    other = scored.where((F.col("score") < 0) | (F.col("score") > 1)).select("model_name").distinct()
+    return bins.join(other, "model_name", "left_anti")

@@ -151,3 +151,29 @@ SELECT k.model_name, CAST(row_number() OVER (PARTITION BY k.model_name ORDER BY
        score, CASE WHEN N > 0 THEN fp / N END, CASE WHEN P > 0 THEN tp / P END
 FROM k JOIN t USING (model_name)
 """
+
+CALIBRATION_CURVE_SQL = """
+WITH held AS (SELECT model_name, label, score FROM scored_rows WHERE split = 'test' AND score IS NOT NULL AND NOT isnan(score))
+SELECT model_name, len(list_filter([0.1::DOUBLE, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9], lambda e: e <= score))::INT AS bin,
+  count(*) AS scored, avg(score) AS mean_score, avg((label = 1)::INT) AS positive_share
+FROM held WHERE model_name NOT IN (SELECT model_name FROM held WHERE score < 0 OR score > 1)
+GROUP BY ALL
+"""
+
+SITE_PERFORMANCE_SQL = """
+WITH sites AS (SELECT record_id, any_value(nullif(lower(trim(site_code)), '')) AS site_code FROM exam_records GROUP BY record_id),
+held AS (
+  SELECT site_code, model_name, label, prediction, score FROM scored_rows LEFT JOIN sites USING (record_id) WHERE split = 'test'
+), counts AS (
+  SELECT site_code, model_name, count(*) AS test_rows, sum(label) AS positives,
+    sum((label = 1 AND prediction = 1)::INT) AS tp, sum((label = 0 AND prediction = 1)::INT) AS fp, avg((label = prediction)::INT) AS accuracy
+  FROM held GROUP BY ALL
+), auc AS (
+  SELECT a.site_code, a.model_name, avg(CASE WHEN a.score > b.score THEN 1.0 WHEN a.score = b.score THEN 0.5 ELSE 0 END) AS roc_auc
+  FROM held a JOIN held b ON a.model_name = b.model_name AND a.site_code IS NOT DISTINCT FROM b.site_code
+  WHERE a.label = 1 AND b.label = 0 AND a.score IS NOT NULL AND b.score IS NOT NULL GROUP BY ALL
+)
+SELECT c.site_code, c.model_name, test_rows, positives, accuracy, coalesce(tp / nullif(tp + fp, 0), 0) AS precision,
+  coalesce(tp / nullif(positives, 0), 0) AS recall, coalesce(2 * tp / nullif(tp + fp + positives, 0), 0) AS f1, roc_auc
+FROM counts c LEFT JOIN auc a ON a.model_name = c.model_name AND a.site_code IS NOT DISTINCT FROM c.site_code
+"""

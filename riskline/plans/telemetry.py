@@ -43,6 +43,11 @@ def request_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.request_rate(events(spark, tables_dir))
 
 
+def request_error_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of failed requests per endpoint over each trailing minute."""
+    return T.error_rates(events(spark, tables_dir))
+
+
 def latency_quantile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.latency_quantile(events(spark, tables_dir), 0.95)
 

@@ -74,3 +74,16 @@ REQUEST_MONITOR_SQL = f"""
 WITH q AS ({LATENCY_QUANTILE_SQL})
 SELECT window_start, endpoint, requests, requests / 60.0 AS rate, p95_latency_s FROM q
 """
+
+REQUEST_ERROR_RATE_SQL = """
+WITH once AS (
+  SELECT event_id, any_value(ts) AS ts, any_value(endpoint) AS endpoint, coalesce(any_value(http_status), 500) AS status
+  FROM request_log GROUP BY event_id
+), placed AS (
+  SELECT time_bucket(INTERVAL 15 SECONDS, ts, TIMESTAMP '1970-01-01') - back * INTERVAL 15 SECONDS AS window_start, endpoint, status
+  FROM once, range(4) AS r(back)
+)
+SELECT window_start, endpoint, count(*) AS requests, avg((status BETWEEN 400 AND 499)::INT) AS client_error_share,
+  avg((status BETWEEN 500 AND 599)::INT) AS server_error_share, avg((status BETWEEN 400 AND 599)::INT) AS error_rate
+FROM placed GROUP BY ALL
+"""
