@@ -40,8 +40,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that the mix draws; ``copies`` says how often each is used."""
     shared_dir(spark)
-    mixed = mixing.mix(docs, F.array("source")).where("copies > 0").select("doc_id", "copies", "taken")
-    return docs.join(mixed, "doc_id")
+    return mixing.draw_documents(docs, F.array("source"))
 
 
 STAGES = [

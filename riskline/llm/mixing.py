@@ -104,26 +104,19 @@ def cheapest_flow(patterns: list[tuple[list[int], int]], quotas: list[int], repe
     return [sum(network.room[edge ^ 1] for edge in edges) for edges in uses]
 
 
-def mix(docs: DataFrame, sources: Column, weights: Column | None = None, repeats: int = REPEATS, seed: int = SEED, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """How many words a mix takes from each document.
+def _facts(sources: Column, seed: int, id_column: str, text_column: str) -> Column:
+    """What the mix has to know of a document: its pattern of sources, its words and its place in the seeded order."""
+    named = F.when(F.size(F.coalesce(sources, F.array())) == 0, F.array(F.lit(None).cast("string"))).otherwise(F.array_sort(F.array_distinct(sources)))
+    return F.struct(named.alias("sources"), word_count(F.col(text_column)).alias("size"), F.xxhash64(F.lit(seed), F.col(id_column)).alias("draw"))
 
-    ``sources`` is an array of the sources that a document belongs to; a null
-    array, an empty one and a null element stand for one further source.
-    Sources weigh 1, 2, 3, 1, 2, 3 ... by code point, the null one last, and
-    share the sum of all sizes; a target above ``repeats`` times its source's
-    words is cut there and the excess shared again.
 
-    Returns the id, ``sources``, ``size`` (words), ``copies`` and ``taken``
-    (``size * copies``), ``source_size`` and ``target`` (of the first of the
-    sources).  Documents come whole, ``repeats`` times at most; each pattern's
-    words are as near its flow as one more document can bring them.  Equal ids get equal decisions, and
-    reruns agree.  The driver holds one row for each pattern of sources.
+def _decisions(sized: DataFrame, repeats: int) -> DataFrame:
+    """One row for each pattern of sources: how often all its documents are used, and which are used once more.
+
+    ``sized`` has the columns of :func:`_facts`.  The rows say ``whole`` times
+    for all, once more up to ``cut`` in the seeded order and for ``last``.
+    Tables with a row for each pattern are broadcast: the driver holds as much.
     """
-    named = F.when(F.size(F.coalesce(sources, F.array())) == 0, F.array(F.lit(None).cast("string"))).otherwise(F.array_sort(F.array_distinct(sources)))
-    sized = docs.select(
-        F.col(id_column), named.alias("sources"), word_count(F.col(text_column)).alias("size"),
-        F.xxhash64(F.lit(seed), F.col(id_column)).alias("draw"),
-    ).checkpoint()
     bucket = F.shiftright("draw", 64 - BUCKET_BITS)
     totals = sized.groupBy("sources", bucket.alias("bucket")).agg(F.sum("size").alias("size"))
     found = totals.groupBy("sources").agg(F.sum("size").alias("size")).collect()
@@ -140,26 +133,66 @@ def mix(docs: DataFrame, sources: Column, weights: Column | None = None, repeats
         (r["sources"], taken // size if size else 0, taken % size if size else 0, sizes[members[0]], targets[members[0]])
         for r, (members, size), taken in zip(found, patterns, drawn)
     ]
-    spark = docs.sparkSession
-    plan = spark.createDataFrame(plan, "of array<string>, whole long, rest long, source_size long, target double")
+    plan = sized.sparkSession.createDataFrame(plan, "of array<string>, whole long, rest long, source_size long, target double")
 
     # The rest of a pattern's flow goes to documents below a cut in the seeded order: first its bucket, then the draw itself.
+    of_pattern = F.col("sources").eqNullSafe(F.col("of"))
     running = Window.partitionBy("of").orderBy("bucket")
-    reached = totals.join(plan, F.col("sources").eqNullSafe(F.col("of"))).select("of", "bucket", "rest", (F.sum("size").over(running) - F.col("size")).alias("before"), "size")
+    reached = totals.join(F.broadcast(plan), of_pattern).select("of", "bucket", "rest", (F.sum("size").over(running) - F.col("size")).alias("before"), "size")
     border = reached.where((F.col("before") < F.col("rest")) & (F.col("before") + F.col("size") >= F.col("rest"))).select("of", "bucket", "before", "rest")
-    near = sized.join(border, F.col("sources").eqNullSafe(F.col("of")) & (bucket == F.col("bucket")))
+    near = sized.join(F.broadcast(border), of_pattern & (bucket == F.col("bucket")))
     each = near.groupBy("of", "before", "rest", "draw").agg(F.sum("size").alias("size"))
     upto = F.col("before") + F.sum("size").over(Window.partitionBy("of").orderBy("draw"))
     fits = F.col("upto") <= F.col("rest")
     cuts = each.withColumn("upto", upto).groupBy("of", "before", "rest").agg(F.min("draw").alias("lowest"), F.max(F.when(fits, F.col("draw"))).alias("cut"), F.max(F.when(fits, F.col("upto"))).alias("upto"))
     cuts = cuts.select("of", F.coalesce("cut", F.col("lowest") - 1).alias("cut"), (F.col("rest") - F.coalesce("upto", "before")).alias("gap")).checkpoint()
     # One document more, of all that were not drawn the one nearest in size, closes the gap that is left.
-    beyond = sized.join(cuts, F.col("sources").eqNullSafe(F.col("of"))).where(F.col("draw") > F.col("cut"))
+    beyond = sized.join(F.broadcast(cuts), of_pattern).where(F.col("draw") > F.col("cut"))
     miss = F.abs(F.col("size") - F.col("gap"))
     last = beyond.where(miss < F.col("gap")).groupBy("of").agg(F.min(F.struct(miss, "draw"))["draw"].alias("last"))
     cuts = cuts.join(last.withColumnRenamed("of", "last_of"), F.col("of").eqNullSafe(F.col("last_of")), "left").select(F.col("of").alias("cut_of"), "cut", "last")
-    decided = plan.join(cuts, F.col("of").eqNullSafe(F.col("cut_of")), "left").drop("cut_of")
-    drawn_again = (F.col("draw") <= F.col("cut")) | F.coalesce(F.col("draw") == F.col("last"), F.lit(False))
-    copies = F.col("whole") + F.coalesce(drawn_again.cast("long"), F.lit(0))
-    mixed = sized.join(decided, F.col("sources").eqNullSafe(F.col("of"))).withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(0))
-    return mixed.select(id_column, "sources", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
+    return plan.join(cuts, F.col("of").eqNullSafe(F.col("cut_of")), "left").select("of", "whole", "source_size", "target", "cut", "last")
+
+
+def _copies(facts: Column, decided: Column) -> Column:
+    again = (facts["draw"] <= decided["cut"]) | F.coalesce(facts["draw"] == decided["last"], F.lit(False))
+    return F.when(facts["size"] > 0, decided["whole"] + F.coalesce(again.cast("long"), F.lit(0))).otherwise(0)
+
+
+def mix(docs: DataFrame, sources: Column, repeats: int = REPEATS, seed: int = SEED, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """How many words a mix takes from each document.
+
+    ``sources`` is an array of the sources that a document belongs to; a null
+    array, an empty one and a null element stand for one further source.
+    Sources weigh 1, 2, 3, 1, 2, 3 ... by code point, the null one last, and
+    share the sum of all sizes; a target above ``repeats`` times its source's
+    words is cut there and the excess shared again.
+
+    Returns the id, ``sources``, ``size`` (words), ``copies`` and ``taken``
+    (``size * copies``), ``source_size`` and ``target`` (of the first of the
+    sources).  Documents come whole, ``repeats`` times at most; each pattern's
+    words are as near its flow as one more document can bring them.  Equal ids get equal decisions, and
+    reruns agree.  The driver holds one row for each pattern of sources.
+    """
+    sized = docs.select(F.col(id_column).alias("id"), F.inline(F.array(_facts(sources, seed, id_column, text_column)))).checkpoint()
+    decided = _decisions(sized, repeats).select("of", F.struct("whole", "source_size", "target", "cut", "last").alias("decided"))
+    joined = sized.join(F.broadcast(decided), F.col("sources").eqNullSafe(F.col("of")))
+    mixed = joined.withColumn("copies", _copies(F.struct("size", "draw"), F.col("decided")))
+    return mixed.select(F.col("id").alias(id_column), "sources", "size", "decided.source_size", "decided.target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def draw_documents(docs: DataFrame, sources: Column, repeats: int = REPEATS, seed: int = SEED, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The documents that :func:`mix` uses, with all their columns.
+
+    ``copies`` says how often each is used and ``taken`` how many words that
+    gives; columns of these names are replaced.  Texts are read where they
+    lie and never shuffled.
+    """
+    facts, decided, pattern = "facts for the mix", "decision of the mix", "pattern in the mix"
+    known = docs.withColumn(facts, _facts(sources, seed, id_column, text_column))
+    sized = known.select(F.inline(F.array(F.col(facts)))).checkpoint()
+    plan = _decisions(sized, repeats).select(F.col("of").alias(pattern), F.struct("whole", "cut", "last").alias(decided))
+    joined = known.join(F.broadcast(plan), F.col(facts)["sources"].eqNullSafe(F.col(pattern)))
+    copies = _copies(F.col(facts), F.col(decided))
+    drawn = joined.where(copies > 0).withColumns({"copies": copies, "taken": F.col(facts)["size"] * copies})
+    return drawn.drop(facts, decided, pattern)
