@@ -35,6 +35,14 @@ def safe_div(num: Column, den: Column, default: Column | None = None) -> Column:
     return q if default is None else F.coalesce(q, default)
 
 
+def stability_index(expected: Column, actual: Column, least: float = 0.0001) -> Column:
+    """Population stability index of two arrays of bin counts; shares count as ``least`` at least."""
+    total = lambda counts: F.aggregate(counts, F.lit(0).cast("long"), lambda a, n: a + n)
+    share = lambda n, counts: F.greatest(F.try_divide(n, total(counts)), F.lit(least))
+    terms = F.zip_with(expected, actual, lambda p, q: (share(q, actual) - share(p, expected)) * F.log(share(q, actual) / share(p, expected)))
+    return F.aggregate(terms, F.lit(0.0), lambda a, t: a + t)
+
+
 def distinct_levels(df: DataFrame, cols: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, list]:
     """Sorted distinct non-null values of each column.
 

@@ -115,7 +115,7 @@ def clean_exam_records(typed: DataFrame) -> tuple[DataFrame, CleanReport]:
     return out, CleanReport(records=records, duplicates_removed=records - kept_count, missing_cells_left=-1)
 
 
-def run_clean_exam_table(spark: SparkSession, raw_path: str, out_path: str) -> tuple[DataFrame, CleanReport]:
+def run_clean_exam_table(spark: SparkSession, raw_path: str, out_path: str, fmt: str = "parquet") -> tuple[DataFrame, CleanReport]:
     """Read raw exams with the fixed schema, clean them, write the result as CSV
     with a header (replacing earlier output) and report what changed.
 
@@ -123,7 +123,7 @@ def run_clean_exam_table(spark: SparkSession, raw_path: str, out_path: str) -> t
     """
     from riskline.sources.exams import exam_records
 
-    cleaned, report = clean_exam_records(exam_records(spark, raw_path))
+    cleaned, report = clean_exam_records(exam_records(spark, raw_path, fmt))
     csv_io.write_csv(cleaned, out_path)
     table = csv_io.read_csv_with_schema(spark, out_path, cleaned.schema)
     report.missing_cells_left = table.agg(F.sum(C.missing_cells(table, table.columns))).first()[0] or 0

@@ -19,7 +19,9 @@ from riskline.operators import evaluation as E
 from riskline.operators import features as FT
 from riskline.operators import sampling as SM
 from riskline.operators import training as TR
+from riskline.operators.scoring import confidence
 from riskline.plans.common import read_table, typed_exams
+from riskline.plans.scoring import accepted_records
 from riskline.schema import MEASUREMENTS, METRICS
 from riskline.session import fresh_path, table_path
 from riskline.sources import csv as csv_io
@@ -155,7 +157,7 @@ def _folds(train: DataFrame, k: int = FOLDS, fit_rows: int = CV_FIT_ROWS) -> lis
     ]
 
 
-def _held_out_scores(spark: SparkSession, tasks: list[Callable[[], DataFrame]]) -> DataFrame:
+def held_out_scores(spark: SparkSession, tasks: list[Callable[[], DataFrame]]) -> DataFrame:
     """Scores of independent fits, each written as soon as its model is there, so that no plan holds many models."""
     path = fresh_path(spark, "fold_scores")
 
@@ -176,7 +178,7 @@ def _cv_scores(spark, folds: list[FoldData], roles: FT.Roles, candidates: dict[s
         scored = TR.score(fitted.pipeline, fd.test, ["record_id", "label"])
         return scored.select(F.lit(name).alias("model_name"), F.lit(fd.fold).alias("fold"), "label", "score", "prediction")
 
-    return _held_out_scores(spark, [partial(task, name, fd) for name in candidates for fd in folds])
+    return held_out_scores(spark, [partial(task, name, fd) for name in candidates for fd in folds])
 
 
 def _base_candidates() -> dict[str, tuple]:
@@ -229,7 +231,7 @@ def run_grid_search(spark: SparkSession, train: DataFrame, roles: FT.Roles, grid
         s = vector_to_array(F.col("probability"))[1]
         return out.select(F.lit(str(key)).alias("cand"), F.lit(fold).alias("fold"), "label", s.alias("score"), (s > 0.5).cast("int").alias("prediction"))
 
-    scored = _held_out_scores(spark, [partial(task, key, *fold) for key in spark_keys for fold in prepared])
+    scored = held_out_scores(spark, [partial(task, key, *fold) for key in spark_keys for fold in prepared])
     per_fold = E.evaluate(scored, ["cand", "fold"])
     for _, tr, _ in prepared:
         tr.unpersist()
@@ -292,11 +294,11 @@ class TrainingResult:
     run_ids: list[str] = field(default_factory=list)
 
 
-def run_training(spark: SparkSession, raw_path: str, out_dir: str, grid: dict = GRID) -> TrainingResult:
+def run_training(spark: SparkSession, raw_path: str, out_dir: str, grid: dict = GRID, fmt: str = "parquet") -> TrainingResult:
     """Split, cross-validate, tune, evaluate on held-out rows, select the best
     model, save it with its metadata, log one run per candidate and write the
     comparison table and classification reports under ``out_dir``."""
-    exams = exam_records(spark, raw_path).select("record_id", *MEASUREMENTS, binary_label("target").alias("label"))
+    exams = exam_records(spark, raw_path, fmt).select("record_id", *MEASUREMENTS, binary_label("target").alias("label"))
     split = SM.stratified_split(exams, "record_id", "label", 0.2, SEED).select("record_id", "split")
     tagged = exams.join(split, "record_id").checkpoint()
     train = tagged.where(F.col("split") == "train").drop("split")
@@ -397,6 +399,21 @@ def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both.select("record_id", "score_saved", "score_loaded", F.coalesce(same, F.lit(False)).alias("same"))
 
 
+def train_on_lines(spark: SparkSession, lines_path: str, model_path: str) -> None:
+    """Fit a logistic model on headerless exam lines (13 measurements and the target) and save it with its preprocessing."""
+    lines = csv_io.read_headerless_csv(spark, lines_path, [*MEASUREMENTS, "target"], doubles=MEASUREMENTS, ints=["target"])
+    train = lines.select(F.xxhash64(*lines.columns).alias("line"), *MEASUREMENTS, binary_label("target").alias("label")).checkpoint()
+    roles = FT.infer_roles(train, MEASUREMENTS)
+    fitted = TR.fit_candidate("logistic_regression", train, roles.numeric, roles.categorical, TR.logistic, {"C": "1.0"}, id_col="line")
+    MD.save_model(spark, fitted.pipeline, model_path, fitted.name, fitted.params, {}, roles.order, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+
+
+def score_with_saved_model(requests: DataFrame, model_path: str) -> DataFrame:
+    """Score the accepted records of JSON requests with a saved pipeline."""
+    scored = TR.score(MD.load_model(model_path), accepted_records(requests), ["request_id", "item"])
+    return scored.withColumn("confidence", confidence(F.col("score")))
+
+
 # -------------------------------------------------------------- run history
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

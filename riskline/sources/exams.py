@@ -44,9 +44,9 @@ def type_exam_records(raw: DataFrame) -> DataFrame:
     return typed.dropDuplicates(["record_id"])
 
 
-def exam_records(spark: SparkSession, path: str) -> DataFrame:
+def exam_records(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Typed exam records, without ``bad_cells``, from a landed raw table."""
-    return type_exam_records(read_raw_exams(spark, path)).drop("bad_cells")
+    return type_exam_records(read_raw_exams(spark, path, fmt)).drop("bad_cells")
 
 
 @dataclass

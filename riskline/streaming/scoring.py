@@ -30,7 +30,12 @@ def start_scoring(spark: SparkSession, source: str, model: TermModel, out_path:
     return reader.parquet(source).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).trigger(availableNow=True).start()
 
 
+def scored_records(spark: SparkSession, out_path: str) -> DataFrame:
+    """Everything written so far, one row per (request_id, item), with the time at which it was sent."""
+    rows = spark.read.parquet(out_path).dropDuplicates(["request_id", "item"])
+    return rows.withColumn("accepted", F.col("accepted").cast("boolean"))
+
+
 def scoring_results(spark: SparkSession, out_path: str) -> DataFrame:
     """Current result: one row per (request_id, item), accepted or rejected."""
-    rows = spark.read.parquet(out_path).dropDuplicates(["request_id", "item"])
-    return rows.select("request_id", "item", "client_id", F.col("accepted").cast("boolean").alias("accepted"), "reason", "score", "prediction", "confidence")
+    return scored_records(spark, out_path).select("request_id", "item", "client_id", "accepted", "reason", "score", "prediction", "confidence")
