@@ -125,8 +125,10 @@ def train_dictionary(pages: DataFrame) -> bytes:
     """A dictionary from a bounded, seeded sample of pages; empty if they are too few."""
     import zstandard
 
+    drawn = pages.where(F.length("html") > 0).withColumn("draw", F.xxhash64("page_id", "url"))
+    lowest = drawn.select("draw").orderBy("draw").limit(DICTIONARY_PAGES).agg(F.max("draw")).first()[0]  # so tasks return only chosen texts
     start = F.substring("html", 1, DICTIONARY_SAMPLE)
-    sample = pages.where(F.length("html") > 0).orderBy(F.xxhash64("page_id"), "page_id").select(start).limit(DICTIONARY_PAGES).collect()
+    sample = drawn.where(F.col("draw") <= F.lit(lowest)).orderBy("draw", "page_id").select(start).limit(DICTIONARY_PAGES).collect()
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, [r[0].encode() for r in sample]).as_bytes()
     except (zstandard.ZstdError, ValueError):
