@@ -21,13 +21,20 @@ _YEAR = r"(?:1[89]|2[01])\d\d"
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "credential": r"(?<![A-Za-z0-9])[0-9a-f]{32,128}(?![A-Za-z0-9])",
-    "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]\d{2,4}){1,4}(?![\w])|(?<![\w(])\(\d{3}\) ?\d{3}-\d{4}(?!\w)|(?<![\w-])\d{3}-\d{3}-\d{4}(?![\w-])",
+    "phone": r"(?<![\w+])\+(?:" + "|".join((
+        r"1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!-?\w)",
+        r"\d{7,15}(?!-?\w)",
+        r"(?=(?:[ .()/-]{0,2}\d){7})\d{1,3}[ .-]?(?:\(\d{1,5}\)[ .-]?)?\d(?:(?:[ ./-](?=\d\d))?\d){3,11}(?!\w)",
+        r"\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]\d{2,4}){1,4}(?!\w)",
+    )) + r")|(?<![\w(])\(\d{3}\) ?\d{3}-\d{4}(?!\w)|(?<![\w-])\d{3}-\d{3}-\d{4}(?![\w-])",
     "national_id": r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])",
-    "date": rf"(?<![\w./-]){_YEAR}-\d\d-\d\d(?![\w-])|(?<![\w./-])\d\d\.\d\d\.{_YEAR}(?![\w])|(?<![\w./-])\d\d/\d\d/{_YEAR}(?![\w/])",
+    "date": rf"(?<![\w./-]){_YEAR}-\d\d?-\d\d?(?!-|(?!T\d\d)\w)|(?<![\w./-])\d\d?\.\d\d?\.{_YEAR}(?![\w])|(?<![\w./-])\d\d?/\d\d?/{_YEAR}(?![\w/])",
     "address": r"(?<![\w.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\w)",
-    "card": r"(?<!\w)\d{13,19}(?!\w)|(?<![\w-])\d{4}([ -])\d{4}\1\d{4}\1\d{1,7}(?!\w)",
+    "card": r"(?<!\w)\d{13,19}(?!\w)|(?<![\w-])\d{4}([ -])(?:\d{4}\1\d{4}\1\d{1,7}|\d{6}\1\d{4,5})(?!\w)",
 }
 ANY = "|".join(PATTERNS.values())
+#: Country codes, which phone numbers keep: no code is the beginning of another.
+COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
 
 
 def _stream(key: str, turn: Column, half: Column) -> Column:
@@ -116,18 +123,20 @@ def _address(value: Column, key: str) -> Column:
 def _date(value: Column, key: str) -> Column:
     """Dates keep their way of writing; with slashes the month comes first where that gives a date."""
 
-    def written(form: str) -> Column:
-        day = F.try_to_timestamp(value, F.lit(form)).cast("date")
-        new = permute_number(F.datediff(day, F.lit(FIRST_DAY).cast("date")), key, DAY_PARTS)
-        return F.when(day.isNotNull(), F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), new.cast("int")), form))
+    def written(*forms: str) -> Column:
+        days = [(F.try_to_timestamp(value, F.lit(form)).cast("date"), form) for form in forms]
+        read = F.coalesce(*[F.when(day.isNotNull(), F.struct(day.alias("day"), F.lit(form).alias("form"))) for day, form in days])
+        new = lambda r: permute_number(F.datediff(r["day"], F.lit(FIRST_DAY).cast("date")), key, DAY_PARTS)
+        return _let(read, lambda r: F.when(r.isNotNull(), F.call_function("date_format", F.date_add(F.lit(FIRST_DAY).cast("date"), new(r).cast("int")), r["form"])))
 
-    return F.when(value.contains("-"), written("yyyy-MM-dd")).when(value.contains("."), written("dd.MM.yyyy")).otherwise(F.coalesce(written("MM/dd/yyyy"), written("dd/MM/yyyy")))
+    dashes, dots = written("yyyy-MM-dd", "yyyy-M-d"), written("dd.MM.yyyy", "d.M.yyyy")
+    return F.when(value.contains("-"), dashes).when(value.contains("."), dots).otherwise(written("MM/dd/yyyy", "dd/MM/yyyy", "M/d/yyyy", "d/M/yyyy"))
 
 
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value found by :data:`ANY`; null if it fails its format's check."""
     is_a = lambda kind: value.rlike(f"^(?:{PATTERNS[kind]})$")
-    prefix = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
+    prefix = F.regexp_extract(value, COUNTRY, 0)
     local = F.substring_index(value, "@", 1)
     return (
         F.when(value.contains("@"), F.concat(_spelled(local, key), F.substring(value, F.length(local) + 1, F.length(value))))
