@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from riskline.llm.components import connected_components
 from riskline.llm.texts import join_words, text_slices, word_table
+from riskline.session import fresh_path
 
 SHINGLE = 4
 MAX_BITS = 4
@@ -225,8 +226,19 @@ def near_duplicate_report(docs: DataFrame, **options) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
-    """Documents without near-duplicates of a smaller id; all columns stay."""
-    groups = near_duplicates(docs, **options)
-    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
+    """One document of each near-duplicate group, that with the smallest id; all columns stay.
+
+    A row number decides between equal ids, so a document that was loaded twice
+    stays once.  Rows without an id come after all others of their group.  The
+    numbers are written to the shared folder with the documents, as they could
+    change if the documents were read again.
+    """
+    row, order = "row of the document", "order of the document"
+    path = fresh_path(docs.sparkSession, "numbered-documents")
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
+    numbered = docs.sparkSession.read.parquet(path)
+    place = F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), F.col(row).alias("row"))
+    groups = near_duplicates(numbered.withColumn(order, place), id_column=order, **options)
+    dropped = groups.where(F.col(order)["row"] != F.col("component_id")["row"]).select(F.col(order)["row"].alias(row))
+    return numbered.join(dropped, row, "left_anti").drop(row)

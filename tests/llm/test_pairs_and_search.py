@@ -39,6 +39,17 @@ def test_groups_equal_brute_force(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_stays_of_repeated_and_unnamed_documents(spark):
+    draw = random.Random(6)
+    a, b, c, d = (" ".join(f"w{draw.randint(0, 500)}" for _ in range(50)) for _ in range(4))
+    rows = [(1, a), (1, a), (None, b), (None, b), (None, c), (3, c), (2, c), (2, c), (1, d), (4, d)]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, source string").repartition(4)
+    kept = keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted([(a, 1), (b, None), (c, 2), (d, 1)])
+    assert keep_one_of_each(docs.limit(0)).count() == 0
+
+
 def test_links_of_crowded_shards_connect_all_pairs():
     draw = np.random.default_rng(6)
     centre = draw.integers(0, 1 << 62, 3, np.uint64)
