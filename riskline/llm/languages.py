@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from riskline.llm.texts import join_words, text_slices, word_table
 
 BITS = 16
-#: Texts that the language profiles are learnt from, about, in so many parts for each language.
+#: Texts that each language's profile is learnt from, about, in so many parts.
 PROFILE_ROWS, PROFILE_TASKS = 8_000, 2
 #: n-grams in one text overlap and are far from independent: at most so many count in full.
 EFFECTIVE_GRAMS = 40.0
@@ -52,12 +52,16 @@ def gram_slots(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 def learn_profiles(texts: DataFrame, rows: int = PROFILE_ROWS) -> tuple[list[str], np.ndarray]:
     """Languages and the log-probabilities of their n-grams.
 
-    ``texts`` has ``lang`` and ``text``.  A seeded share of about ``rows`` texts
-    is read; null languages teach nothing.
+    ``texts`` has ``lang`` and ``text``.  A seeded share of about ``rows``
+    different texts is read for each language, all of them where there are
+    fewer, so rare languages stay known in large tables.  Null languages teach
+    nothing.
     """
     known = texts.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select("lang", "text")
-    share = min(1.0, rows / max(known.count(), 1))
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("size"))
+    shares = sizes.select("lang", (F.lit(float(rows)) / F.col("size")).alias("share"))
+    place = F.xxhash64("text") / F.lit(2.0**64) + 0.5  # from 0 to 1
+    sample = known.join(F.broadcast(shares), "lang").where(place <= F.col("share")).select("lang", "text").distinct()
 
     def count(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         total = np.zeros(1 << BITS, np.int64)
