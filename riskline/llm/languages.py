@@ -32,6 +32,9 @@ SMOOTHING = 4.0
 WORDS = word_table(bytes(b for b in range(128) if not chr(b).isalpha()))
 HIDDEN = re.compile(r"<!--.*?-->|<(script|style|template|noscript)\b.*?</\1\s*>|<[^>]*>", re.S | re.I)
 
+#: Parts of a page in which a tag is not markup, for Spark's regular expressions.
+UNREAD = r"(?is)<!--.*?-->|<(script|style|template|noscript)\b.*?</\1\s*>"
+
 
 def visible_text(page: str | None) -> str:
     """What a reader sees: no comments, scripts, styles or tags."""
@@ -120,7 +123,8 @@ def identify_languages(pages: DataFrame, texts: DataFrame, rows: int = PROFILE_R
         return pages.select("page_id", *empty)
     count = len(langs)
     known = F.array(*[F.lit(x) for x in langs])
-    declared = F.lower(F.regexp_extract(F.substring("html", 1, 4096), r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]{2,3})", 1))
+    shown = F.regexp_replace("html", UNREAD, " ")
+    declared = F.lower(F.regexp_extract(shown, r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]{2,3})", 1))
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     wrong = float(np.log((1 - DECLARED_RIGHT) / max(count - 1, 1)))
     markup = F.transform(known, lambda x: F.when(~F.array_contains(known, F.col("declared")), 0.0).when(x == F.col("declared"), float(np.log(DECLARED_RIGHT))).otherwise(wrong))

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from riskline.llm.languages import learn_profiles
+from riskline.llm.languages import identify_languages, learn_profiles
 
 
 def test_rare_languages_and_copies_in_large_tables(spark):
@@ -14,3 +14,10 @@ def test_rare_languages_and_copies_in_large_tables(spark):
     copies = spark.createDataFrame([common[0], rare[0]] * 500, texts.schema)
     again, same = learn_profiles(texts.union(copies), rows=50)
     assert again == langs and np.array_equal(same, table)
+
+
+def test_declared_language_after_long_comments_and_blanks(spark):
+    texts = spark.createDataFrame([("en", "the house and the garden"), ("de", "das haus und der garten")], "lang string, text string")
+    pages = [(1, "<!-- " + "x" * 5000 + " <html lang=en> -->" + " " * 5000 + "<html lang=de>"), (2, "<html><script>'<html lang=en>'</script>"), (3, "<html lang=en>"), (4, None)]
+    found = identify_languages(spark.createDataFrame([(i, None, p) for i, p in pages], "page_id long, url string, html string"), texts)
+    assert {r.page_id: r.declared for r in found.collect()} == {1: "de", 2: None, 3: "en", 4: None}
