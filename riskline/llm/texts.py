@@ -56,10 +56,10 @@ def per_text(positions: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def word_table(separators: bytes) -> np.ndarray:
-    """Byte table for :func:`join_words`: A-Z becomes a-z, separators become 0."""
+    """Byte table for :func:`join_words`: A-Z becomes a-z, separators become 255, which UTF-8 never uses."""
     table = np.arange(256, dtype=np.uint8)
     table[65:91] += 32
-    table[list(separators)] = 0
+    table[list(separators)] = 255
     return table
 
 
@@ -71,7 +71,7 @@ def join_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tupl
     has single spaces runs from one text into the next.
     """
     signs = table[data]
-    within = signs > 0
+    within = signs < 255
     begins = within.copy()
     begins[1:] &= ~within[:-1]
     heads = offsets[:-1][offsets[:-1] < len(data)]

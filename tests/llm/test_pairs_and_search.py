@@ -6,7 +6,7 @@ import re
 import numpy as np
 from xxhash import xxh64_intdigest
 
-from riskline.llm.simhash import _leaf_links, keep_one_of_each, near_duplicates, shard_links
+from riskline.llm.simhash import _leaf_links, fingerprints, keep_one_of_each, near_duplicates, shard_links
 from riskline.llm.topk import nearest_vectors
 
 
@@ -39,6 +39,12 @@ def test_groups_equal_brute_force(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_nul_is_part_of_a_word():
+    for text in ("one\0two three four five six", "\0", "a \0 b"):
+        data = np.frombuffer(text.encode(), np.uint8)
+        assert fingerprints(data, np.array([0, len(data)]), 4).tolist() == [fingerprint(text)]
+
+
 def test_one_row_stays_of_repeated_and_unnamed_documents(spark):
     draw = random.Random(6)
     a, b, c, d = (" ".join(f"w{draw.randint(0, 500)}" for _ in range(50)) for _ in range(4))
