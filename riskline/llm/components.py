@@ -38,3 +38,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         links.select(F.col("b"), F.col("b")).distinct()
     )
+
+
+def join_with_hot_keys(rows: DataFrame, table: DataFrame, key: str, share: int = 1_000) -> DataFrame:
+    """Left join of ``rows`` with ``table``, which tells in ``rows`` how many rows each key has there.
+
+    Keys that hold more than one row in ``share`` are fewer than ``share``, so
+    their part of ``table`` is broadcast; only the other rows are shuffled.
+    """
+    total = table.agg(F.sum("rows")).first()[0] or 0
+    hot = F.broadcast(table.where(F.col("rows") * share > total))
+    rest = rows.join(hot.select(key), key, "left_anti")
+    return rows.join(hot, key).unionByName(rest.join(table.where(F.col("rows") * share <= total), key, "left"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskline.llm import decontamination, languages, mixing, pseudonyms, quality, simhash, suffix_dedup, token_counts, topk, warc
+from riskline.llm import decontamination, jaccard, languages, mixing, pseudonyms, quality, simhash, suffix_dedup, token_counts, topk, warc, whitening
 from riskline.session import fresh_path, shared_dir, table_path
 
 
@@ -69,3 +69,13 @@ def pseudonym_key(spark: SparkSession) -> str:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What stays of every document once passages that occur elsewhere are gone."""
     return suffix_dedup.repeat_report(table(spark, tables_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose five-word shingles agree to four fifths or more."""
+    return jaccard.similar_documents(table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the eight leading principal components."""
+    return whitening.whiten(table(spark, tables_dir, "embeddings"))
