@@ -39,8 +39,12 @@ LEAF = 64
 PIVOTS = 8
 #: Text, in bytes, of the documents that one task compares.
 UNIT_BYTES = 8 << 20
+#: Shingles tried beyond those that sets in reach must share one of, in hundredths of the set.
+MORE = 15
 #: Documents that tell frequent shingles from rare ones, and how many shingles are remembered as frequent.
-SAMPLE, FREQUENT = 20_000, 200_000
+SAMPLE, FREQUENT = 5_000, 200_000
+#: Sets whose keys are few enough to be sent to every task (16 MB of keys).
+BROADCAST_SETS = 2_000_000
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, shingle: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -81,9 +85,15 @@ def _binary(keys: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(16), len(keys), [None, pa.py_buffer(np.ascontiguousarray(keys).tobytes())]).cast(pa.binary())
 
 
-def _prefix(n: np.ndarray, percent: int) -> np.ndarray:
-    """How many shingles of a set of ``n`` any set in reach must share one of."""
-    return n - -(-n * percent // 100) + 1
+def _tried(n: int, percent: int) -> tuple[int, int]:
+    """How many of a set's ``n`` shingles are tried, and how many of those any set in reach must have too.
+
+    Sets in reach share one of the first ``n - least + 1``, where ``least`` is
+    what they must have in common.  Trying more asks for as many more, which
+    rules out sets that only share a passage.  The second number holds for the
+    smallest set in reach, which tries fewer.
+    """
+    return n - -(-n * percent // 100) + max(1, n * MORE // 100), max(1, n * MORE * percent // 10_000)
 
 
 def _texts_once(shingle: int) -> Callable:
@@ -124,19 +134,20 @@ def _deal(shingle: int, percent: int, frequent: np.ndarray, places: np.ndarray)
         for _, _, _, keys, new, hashes, ends in _new_sets(batches, shingle):
             at = np.minimum(np.searchsorted(frequent, hashes), max(len(frequent) - 1, 0))
             late = frequent[at] == hashes if len(frequent) else np.zeros(len(hashes), bool)
-            rare, known = [], []
+            rare, known, needs = [], [], []
             for i in new:
                 own = np.arange(ends[i], ends[i + 1])
-                count = int(_prefix(len(own), percent))
+                count, need = _tried(len(own), percent)
                 common = late[own]
                 rare.append(own[~common][:count])
-                known.append(np.unique(places[at[own[common][: count - len(rare[-1])]]]))
+                known.append(own[common][: count - len(rare[-1])])
+                needs.append(need)
             nodes = keys[new, 0].view(np.int64)
-            some, there = np.concatenate(rare), np.concatenate(known).astype(np.int64)
-            owners = np.repeat(nodes, [len(r) for r in rare]), np.repeat(nodes, [len(k) for k in known])
-            signs = pa.array(hashes[some].view(np.int64))
-            yield pa.RecordBatch.from_arrays([signs, pa.nulls(len(some), pa.int64()), pa.array(owners[0])], ["shingle", "region", "node"])
-            yield pa.RecordBatch.from_arrays([pa.array(owners[1] ^ there), pa.array(there), pa.array(owners[1])], ["shingle", "region", "node"])
+            for some, regions in ((rare, None), (known, places)):
+                counts, some = [len(part) for part in some], np.concatenate(some)
+                there = pa.nulls(len(some), pa.int64()) if regions is None else pa.array(regions[at[some]])
+                parts = [pa.array(hashes[some].view(np.int64)), there, pa.array(np.repeat(nodes, counts)), pa.array(np.repeat(needs, counts).astype(np.int32))]
+                yield pa.RecordBatch.from_arrays(parts, ["shingle", "region", "node", "need"])
 
     return scan
 
@@ -301,14 +312,19 @@ def _split_large(rows: DataFrame, sizes: DataFrame, shingle: int, percent: int,
 def set_links(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT, unit_bytes: int = UNIT_BYTES) -> DataFrame:
     """Links (``a``, ``b``) between keys of shingle sets that connect all sets in reach of each other."""
     texts = docs.select("text")
-    dealt = texts.mapInArrow(_deal(shingle, percent, *frequent_shingles(texts, shingle)), "shingle long, region long, node long")
-    same = Window.partitionBy("shingle")
-    met = dealt.withColumn("low", F.min("node").over(same)).withColumn("high", F.max("node").over(same))
-    met = met.where("region is not null or low != high")
-    regions = met.select(F.coalesce("region", "low").alias("region"), "node").distinct().checkpoint()
+    dealt = texts.mapInArrow(_deal(shingle, percent, *frequent_shingles(texts, shingle)), "shingle long, region long, node long, need int")
+    alone = F.when(F.col("region").isNull(), F.col("shingle")).otherwise(F.xxhash64("shingle", "node"))
+    same = Window.partitionBy("met_by")
+    met = dealt.withColumn("met_by", alone).withColumn("low", F.min("node").over(same)).withColumn("high", F.max("node").over(same))
+    met = met.where("region is not null or low != high").withColumn("region", F.coalesce("region", "low"))
+    each = met.groupBy("node").agg(F.count("*").alias("shared"), F.max("need").alias("need"), F.collect_set("region").alias("regions"))
+    regions = each.where("shared >= need").select(F.explode("regions").alias("region"), "node").checkpoint()
     regions = regions.join(regions.groupBy("region").count().where("count > 1").select("region"), "region")
+    wanted = regions.select("node").distinct().checkpoint()
+    if wanted.count() <= BROADCAST_SETS:  # so that only texts that may have a partner are shuffled
+        wanted = F.broadcast(wanted)
     there = texts.mapInArrow(_texts_once(shingle), "node long, key binary, text string")
-    there = there.join(regions.select("node").distinct(), "node", "left_semi").dropDuplicates(["node", "key"])
+    there = there.join(wanted, "node", "left_semi").dropDuplicates(["node", "key"])
     rows = regions.join(there, "node").select("region", "key", "text").checkpoint()
     sizes = rows.groupBy("region").agg(F.sum(F.length("text")).alias("bytes"))
     small = rows.join(sizes.where(F.col("bytes") <= unit_bytes).select("region"), "region")
