@@ -72,42 +72,49 @@ def histogram_quantile(q: float, total: Column, cumulative: Sequence[Column]) ->
     return expr
 
 
-def sliding_window(ts: str = "ts", size: str = "1 minute", slide: str = "15 seconds") -> Column:
-    """Windows [w, w + size) for every w that is a multiple of ``slide`` since the epoch."""
-    return F.window(ts, size, slide)
+def slice_start(ts: str = "ts", slide_s: int = 15) -> Column:
+    """Start of the slice of ``slide_s`` seconds since the epoch that a time lies in."""
+    return F.window(ts, f"{slide_s} seconds")["start"]
+
+
+def count_slices(events: DataFrame, by: Sequence[str], counts: Sequence[Column] = (), slide_s: int = 15) -> DataFrame:
+    """Requests and further counts per slice and group.
+
+    Slices can be added up: those of different parts of a log, and those that a
+    window covers.  So events are counted once, however many windows hold them."""
+    return events.groupBy(slice_start("ts", slide_s).alias("slice"), *by).agg(F.count(F.lit(1)).alias("requests"), *counts)
+
+
+def trailing_windows(slices: DataFrame, by: Sequence[str], size_s: int = 60, slide_s: int = 15) -> DataFrame:
+    """Sums of all counts over windows [w, w + size) for every w that is a multiple of the slide; empty windows give no row."""
+    starts = F.array(*[F.col("slice") - F.expr(f"interval {back} seconds") for back in range(0, size_s, slide_s)])
+    sums = [F.sum(c).alias(c) for c in slices.columns if c not in ("slice", *by)]
+    return slices.withColumn("window_start", F.explode(starts)).groupBy("window_start", *by).agg(*sums)
 
 
 def request_rate(events: DataFrame, by: Sequence[str] = ("method", "endpoint", "http_status"), size_s: int = 60, slide_s: int = 15) -> DataFrame:
     """Requests per second over each trailing window, per label set; empty windows give no row."""
-    win = sliding_window("ts", f"{size_s} seconds", f"{slide_s} seconds")
-    counted = events.groupBy(win.alias("w"), *by).agg(F.count(F.lit(1)).alias("requests"))
-    return counted.select(
-        F.col("w.start").alias("window_start"), *by, "requests", (F.col("requests") / F.lit(float(size_s))).alias("rate")
-    )
+    return with_rate(trailing_windows(count_slices(events, by, slide_s=slide_s), by, size_s, slide_s), size_s)
 
 
-def error_rates(events: DataFrame, by: Sequence[str] = ("endpoint",), size_s: int = 60, slide_s: int = 15) -> DataFrame:
-    """Shares of client (4xx) and server (5xx) errors per trailing window and group.
+def with_rate(windows: DataFrame, size_s: int = 60) -> DataFrame:
+    return windows.withColumn("rate", F.col("requests") / F.lit(float(size_s)))
+
 
-    Requests are counted once per slice of ``slide_s`` seconds; only the counts
-    are copied into the windows that a slice lies in."""
-    start = F.window("ts", f"{slide_s} seconds")["start"]
+def error_rates(events: DataFrame, by: Sequence[str] = ("endpoint",), size_s: int = 60, slide_s: int = 15) -> DataFrame:
+    """Shares of client (4xx) and server (5xx) errors per trailing window and group."""
     between = lambda low: F.count_if(F.col("http_status").between(low, low + 99))
-    slices = events.groupBy(start.alias("slice"), *by).agg(F.count("*").alias("n"), between(400).alias("client"), between(500).alias("server"))
-    starts = F.array(*[F.col("slice") - F.expr(f"interval {back} seconds") for back in range(0, size_s, slide_s)])
-    windows = slices.withColumn("window_start", F.explode(starts)).groupBy("window_start", *by)
-    sums = windows.agg(F.sum("n").alias("requests"), F.sum("client").alias("client"), F.sum("server").alias("server"))
+    slices = count_slices(events, by, [between(400).alias("client"), between(500).alias("server")], slide_s)
     share = lambda count: count / F.col("requests")
-    return sums.select(
+    return trailing_windows(slices, by, size_s, slide_s).select(
         "window_start", *by, "requests", share(F.col("client")).alias("client_error_share"),
         share(F.col("server")).alias("server_error_share"), share(F.col("client") + F.col("server")).alias("error_rate"),
     )
 
 
-def windowed_latency(events: DataFrame, by: Sequence[str] = ("endpoint",), size_s: int = 60, slide_s: int = 15) -> DataFrame:
-    """Per window and group: request count and cumulative latency bucket counts."""
-    win = sliding_window("ts", f"{size_s} seconds", f"{slide_s} seconds")
-    return events.groupBy(win.alias("w"), *by).agg(F.count(F.lit(1)).alias("requests"), *_bucket_counts())
+def latency_slices(events: DataFrame, by: Sequence[str] = ("endpoint",), slide_s: int = 15) -> DataFrame:
+    """Per slice and group: request count and cumulative latency bucket counts."""
+    return count_slices(events, by, _bucket_counts(), slide_s)
 
 
 def with_quantile(wide: DataFrame, q: float = 0.95, name: str = "p95_latency_s") -> DataFrame:
@@ -116,8 +123,8 @@ def with_quantile(wide: DataFrame, q: float = 0.95, name: str = "p95_latency_s")
 
 
 def latency_quantile(events: DataFrame, q: float = 0.95, by: Sequence[str] = ("endpoint",), size_s: int = 60, slide_s: int = 15) -> DataFrame:
-    wide = with_quantile(windowed_latency(events, by, size_s, slide_s), q)
-    return wide.select(F.col("w.start").alias("window_start"), *by, "requests", "p95_latency_s")
+    windows = trailing_windows(latency_slices(events, by, slide_s), by, size_s, slide_s)
+    return with_quantile(windows, q).select("window_start", *by, "requests", "p95_latency_s")
 
 
 def latency_quantiles_approx(events: DataFrame, qs: Sequence[float] = (0.5, 0.95, 0.99), accuracy: int = 10000) -> DataFrame:

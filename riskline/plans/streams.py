@@ -23,7 +23,7 @@ def request_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def request_monitor_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = fresh_path(spark, "monitor"), fresh_path(spark, "monitor_ckpt")
     ST.start_request_monitor(spark, tables_dir, out, ckpt, pattern="request_log.parquet").awaitTermination()
-    return ST.current_results(spark, out).select("window_start", "endpoint", "requests", "rate", "p95_latency_s")
+    return ST.monitor_panel(spark, out)
 
 
 def score_request_stream(spark: SparkSession, tables_dir: str, version: str = DEFAULT_VERSION) -> DataFrame:

@@ -1,10 +1,8 @@
 """Streaming scoring of JSON requests with a stored model.
 
 The model's terms are read once when the query starts and compiled into one
-column expression, so scoring keeps no state.  Each micro-batch writes its
-records to a folder of its own and replaces it when it is replayed.  A request
-delivered again has the same content and so the same result; readers keep one
-row per (request_id, item), however late the copy lands.
+column expression.  A request that is delivered again, in the same batch or in a later
+one, is neither scored nor stored again.
 """
 
 from __future__ import annotations
@@ -16,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskline.operators.scoring import TermModel
 from riskline.plans.scoring import score_requests
 from riskline.schema import SCORE_REQUEST_SCHEMA
+from riskline.streaming.batches import hour_of, not_yet_stored, write_batch
 
 
 def start_scoring(spark: SparkSession, source: str, model: TermModel, out_path: str, checkpoint: str, pattern: str | None = None) -> StreamingQuery:
@@ -25,15 +24,15 @@ def start_scoring(spark: SparkSession, source: str, model: TermModel, out_path:
         reader = reader.option("pathGlobFilter", pattern)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        score_requests(batch, model).write.mode("overwrite").partitionBy("accepted").parquet(f"{out_path}/batch={batch_id}")
+        new = not_yet_stored(batch, batch_id, ["request_id"], "sent_ts", out_path)
+        write_batch(score_requests(new.drop("hour"), model).withColumn("hour", hour_of("sent_ts")), batch_id, out_path, "accepted")
 
     return reader.parquet(source).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).trigger(availableNow=True).start()
 
 
 def scored_records(spark: SparkSession, out_path: str) -> DataFrame:
     """Everything written so far, one row per (request_id, item), with the time at which it was sent."""
-    rows = spark.read.parquet(out_path).dropDuplicates(["request_id", "item"])
-    return rows.withColumn("accepted", F.col("accepted").cast("boolean"))
+    return spark.read.parquet(out_path).withColumn("accepted", F.col("accepted").cast("boolean"))
 
 
 def scoring_results(spark: SparkSession, out_path: str) -> DataFrame:

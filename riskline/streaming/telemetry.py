@@ -1,15 +1,14 @@
 """Structured Streaming jobs over the request log.
 
-Every micro-batch is added to an event table partitioned by event day, and the
-results of the days it touches are computed anew from that table.  So an event
-counts however late it lands, and a stream keeps no state but its checkpoint.
-A batch writes to folders of its own and replaces them when it is replayed, so
-a restart neither loses nor double counts.
+Each event is stored once, when it first lands.  Results are sums over slices of
+15 seconds: a batch counts its own events into slices of its own, and what is
+shown adds the slices of all batches.  So an event counts however late it lands,
+a batch costs what its own events cost, and a stream keeps no state but its
+checkpoint.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskline.operators import telemetry as T
 from riskline.schema import REQUEST_LOG_SCHEMA
+from riskline.streaming.batches import hour_of, hours_in, not_yet_stored, stored, write_batch
+
+SERIES = ["method", "endpoint", "http_status"]
 
 
 def read_log_stream(spark: SparkSession, folder: str, pattern: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -31,65 +33,66 @@ def read_log_stream(spark: SparkSession, folder: str, pattern: str | None = None
     return reader.parquet(folder)
 
 
-def distinct_events(rows: DataFrame) -> DataFrame:
-    """Events with repeated log lines merged and status 500 for failures."""
-    return rows.dropDuplicates(["event_id"]).select(
-        "event_id", "ts", "logged_ts", "pod", "client_id", "method", "endpoint",
-        T.status().alias("http_status"), F.col("http_status").isNull().alias("failed"), "latency_s",
-    )
-
-
-def start_daily_results(
-    stream: DataFrame, out_path: str, checkpoint: str, compute: Callable[[DataFrame], DataFrame], result_ts: str | None = None
-) -> StreamingQuery:
-    """Keep ``compute(events)`` up to date for each day.
-
-    ``compute`` gets the distinct events of some days with their ``day``.  With
-    ``result_ts``, a column of its result that may lie up to a day before the
-    event (as the start of a window over midnight), results are filed under that
-    column's day; else ``compute`` keeps ``day`` itself.
-    """
-    spark = stream.sparkSession
+def start_events(stream: DataFrame, out_path: str, checkpoint: str, add: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    """Store each event once below ``out_path`` and hand every batch's new events to ``add``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("day", F.to_date("ts")).write.mode("overwrite").partitionBy("day").parquet(f"{out_path}/events/batch={batch_id}")
-        events = spark.read.schema(batch.schema.add("batch", "long").add("day", "date")).parquet(f"{out_path}/events")
-        landed = [r["day"] for r in events.where(F.col("batch") == batch_id).select("day").distinct().collect()]
-        touched = sorted({day - dt.timedelta(days=n) for day in landed for n in range(2 if result_ts else 1)})
-        read = sorted({day + dt.timedelta(days=n) for day in touched for n in range(2 if result_ts else 1)})
-        rows = events.where(F.col("day").isin(read)).drop("batch")
-        results = compute(distinct_events(rows).withColumn("day", F.to_date("ts")))
-        if result_ts:
-            results = results.withColumn("day", F.to_date(result_ts)).where(F.col("day").isin(touched))
-        results.write.mode("overwrite").parquet(f"{out_path}/results/batch={batch_id}")
+        path = f"{out_path}/events"
+        new = not_yet_stored(batch, batch_id, ["event_id"], "ts", path)
+        write_batch(new.withColumn("http_status", T.status()), batch_id, path)
+        add(stored(batch, batch.schema, path).where(F.col("batch") == batch_id).drop("batch"), batch_id)
 
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).trigger(availableNow=True).start()
 
 
-def current_results(spark: SparkSession, out_path: str) -> DataFrame:
-    """Each day's results from the last batch that touched it."""
-    rows = spark.read.parquet(f"{out_path}/results")
-    latest = rows.groupBy("day").agg(F.max("batch").alias("batch"))
-    return rows.join(F.broadcast(latest), ["day", "batch"]).drop("batch")  # one row a day
+def start_request_counts(spark: SparkSession, source: str, out_path: str, checkpoint: str, pattern: str | None = None) -> StreamingQuery:
+    """Running request counts by method, endpoint and status."""
 
+    def add(events: DataFrame, batch_id: int) -> None:
+        T.request_counts(events, SERIES).write.mode("overwrite").parquet(f"{out_path}/counts/batch={batch_id}")
 
-def start_request_counts(spark: SparkSession, source: str, out_path: str, checkpoint: str, pattern: str | None = None) -> StreamingQuery:
-    """Running request counts by day, method, endpoint and status."""
-    counts = lambda events: events.groupBy("day", "method", "endpoint", "http_status").agg(F.count("*").alias("requests"))
-    return start_daily_results(read_log_stream(spark, source, pattern), out_path, checkpoint, counts)
+    return start_events(read_log_stream(spark, source, pattern), out_path, checkpoint, add)
 
 
 def request_counts(spark: SparkSession, out_path: str) -> DataFrame:
     """Requests so far by method, endpoint and status."""
-    return current_results(spark, out_path).groupBy("method", "endpoint", "http_status").agg(F.sum("requests").alias("requests"))
+    return spark.read.parquet(f"{out_path}/counts").groupBy(*SERIES).agg(F.sum("requests").alias("requests"))
 
 
 def start_request_monitor(spark: SparkSession, source: str, out_path: str, checkpoint: str, pattern: str | None = None) -> StreamingQuery:
-    """The two dashboard panels per endpoint and trailing minute: request rate and interpolated p95 latency."""
-
-    def panel(events: DataFrame) -> DataFrame:
-        return T.with_quantile(T.windowed_latency(events, ["endpoint"]), 0.95).select(
-            F.col("w.start").alias("window_start"), "endpoint", "requests", (F.col("requests") / 60.0).alias("rate"), "p95_latency_s",
-        )
-
-    return start_daily_results(read_log_stream(spark, source, pattern), out_path, checkpoint, panel, result_ts="window_start")
+    """The dashboard's tables over a trailing minute: ``panel`` with request rate and interpolated p95 latency per
+    endpoint, and ``rates`` with the request rate per method, endpoint and status."""
+
+    def add(events: DataFrame, batch_id: int) -> None:
+        path = f"{out_path}/slices"
+        slices = T.latency_slices(events, SERIES).withColumn("hour", hour_of("slice"))
+        write_batch(slices, batch_id, path)
+        every = stored(events, slices.schema, path).where(F.col("batch") <= batch_id)
+        landed = hours_in(every.where(F.col("batch") == batch_id))
+        shown = sorted({h - back for h in landed for back in (0, 1)})  # a window may start in the hour before
+        read = every.where(F.col("hour").isin(sorted({h + on for h in shown for on in (0, 1)})))
+        series = T.trailing_windows(read.drop("batch", "hour"), SERIES).withColumn("hour", hour_of("window_start")).where(F.col("hour").isin(shown)).persist()
+        write_batch(T.with_rate(series).select("hour", "window_start", *SERIES, "requests", "rate"), batch_id, f"{out_path}/rates")
+        sums = [F.sum(c).alias(c) for c in series.columns if c not in ("hour", "window_start", *SERIES)]
+        panel = T.with_quantile(T.with_rate(series.groupBy("hour", "window_start", "endpoint").agg(*sums)))
+        write_batch(panel.select("hour", "window_start", "endpoint", "requests", "rate", "p95_latency_s"), batch_id, f"{out_path}/panel")
+        series.unpersist()
+
+    return start_events(read_log_stream(spark, source, pattern), out_path, checkpoint, add)
+
+
+def current_table(spark: SparkSession, path: str) -> DataFrame:
+    """Each hour's rows from the last batch that wrote the hour."""
+    rows = spark.read.parquet(path)
+    latest = rows.groupBy("hour").agg(F.max("batch").alias("batch"))
+    return rows.join(latest, ["hour", "batch"]).drop("hour", "batch")
+
+
+def monitor_panel(spark: SparkSession, out_path: str) -> DataFrame:
+    """Request rate and p95 latency per endpoint and trailing minute."""
+    return current_table(spark, f"{out_path}/panel")
+
+
+def series_rates(spark: SparkSession, out_path: str) -> DataFrame:
+    """Request rate per method, endpoint, status and trailing minute."""
+    return current_table(spark, f"{out_path}/rates")

@@ -42,8 +42,10 @@ def test_late_events_count_after_a_restart(spark, sf0001):
         ST.start_request_counts(spark, f"{work}/in", f"{work}/counts", f"{work}/c1").awaitTermination()
         ST.start_request_monitor(spark, f"{work}/in", f"{work}/monitor", f"{work}/c2").awaitTermination()
     assert_same(ST.request_counts(spark, f"{work}/counts").select("method", "endpoint", "http_status", "requests"), telemetry_sql.REQUEST_COUNT_SQL, sf0001)
-    panel = ST.current_results(spark, f"{work}/monitor").select("window_start", "endpoint", "requests", "rate", "p95_latency_s")
-    assert_same(panel, telemetry_sql.REQUEST_MONITOR_SQL, sf0001)
+    assert_same(ST.monitor_panel(spark, f"{work}/monitor"), telemetry_sql.REQUEST_MONITOR_SQL, sf0001)
+    assert_same(ST.series_rates(spark, f"{work}/monitor"), telemetry_sql.REQUEST_RATE_SQL, sf0001)
+    stored = spark.read.parquet(f"{work}/monitor/events")
+    assert stored.count() == log.select("event_id").distinct().count()
 
 
 def test_late_requests_are_scored_once(spark, sf0001):
@@ -56,3 +58,5 @@ def test_late_requests_are_scored_once(spark, sf0001):
         land(part, f"{work}/in")
         SS.start_scoring(spark, f"{work}/in", model, f"{work}/out", f"{work}/ckpt").awaitTermination()
     assert_same(SS.scoring_results(spark, f"{work}/out"), scoring_sql.SCORE_REQUEST_STREAM_SQL, sf0001)
+    stored = spark.read.parquet(f"{work}/out")
+    assert stored.count() == stored.select("request_id", "item").distinct().count() > 0
