@@ -21,10 +21,12 @@ def parse_decimal(c: Column | str) -> Column:
     """The cell as a double when it is an ASCII decimal after trimming, else null.
 
     Unlike ``try_cast``, this rejects ``NaN``, ``Infinity``, type suffixes such
-    as ``1d`` and non-ASCII digits, so every parsed value is a finite number.
+    as ``1d``, non-ASCII digits and numbers too large for a double, so every
+    parsed value is a finite number.
     """
     t = trimmed(c)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.cast("double"))
+    number = F.when(t.rlike(DECIMAL_PATTERN), t.cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def is_missing_mark(c: Column | str) -> Column:

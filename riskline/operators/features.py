@@ -28,9 +28,12 @@ def distinct_counts(df: DataFrame, cols: Sequence[str]) -> dict[str, int]:
     """Distinct values per column, a null counting as one value.
 
     The columns are unpivoted and de-duplicated with a shuffle whose size is
-    the number of distinct (column, value) pairs; only the counts come back."""
+    the number of distinct (column, value) pairs; only the counts come back.
+    0 and -0 are one value."""
+    types = dict(df.dtypes)
+    text = lambda c: (F.col(c) + F.lit(0).cast(types[c]) if types[c] in ("double", "float") else F.col(c)).cast("string")
     pairs = df.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in cols])).alias("p")
+        F.explode(F.array(*[F.struct(F.lit(c).alias("c"), text(c).alias("v")) for c in cols])).alias("p")
     ).select("p.c", "p.v").distinct()
     got = {r["c"]: r["n"] for r in pairs.groupBy("c").agg(F.count(F.lit(1)).alias("n")).collect()}
     return {c: int(got.get(c, 0)) for c in cols}

@@ -144,12 +144,11 @@ SELECT (SELECT count(*) FROM exam_records) AS raw_rows,
        (SELECT sum({" + ".join(f"CASE WHEN {c} IS NULL THEN 1 ELSE 0 END" for c in [*_CLEAN_KEEP, "target"])}) FROM cleaned) AS cleaned_missing_cells
 """
 
-_INT_COLUMNS = {"sex", "fbs", "exang", "ca"}
 
-# The cleaned table read back from headed CSV: whole-number columns come back as int.
+# The cleaned table read back from headed CSV: the same rows and types.
 CSV_SCAN_HEADER_SQL = f"""
 WITH c AS ({CLEAN_EXAM_TABLE_SQL})
-SELECT record_id, {", ".join(f"CAST({c} AS INTEGER) AS {c}" if c in _INT_COLUMNS else c for c in _CLEAN_KEEP)},
+SELECT record_id, {", ".join(_CLEAN_KEEP)},
        target, {", ".join(f"{c}_{v}" for c, lv in _DUMMY_LEVELS.items() for v in lv)}
 FROM c
 """
