@@ -7,10 +7,10 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +19,7 @@ from riskline.operators import evaluation as E
 from riskline.operators import features as FT
 from riskline.operators import sampling as SM
 from riskline.operators import training as TR
+from riskline.operators.forests import Cut, cut_forest, read_trees, score_cuts
 from riskline.operators.scoring import confidence
 from riskline.plans.common import read_table, typed_exams
 from riskline.plans.scoring import accepted_records
@@ -34,8 +35,6 @@ log = logging.getLogger(__name__)
 
 SEED = 42
 FOLDS = 5
-#: Training rows of one cross-validation fit, about; held-out folds are always scored whole.
-CV_FIT_ROWS = 200_000
 
 # The tuning grid: 2 x 3 x 2 x 2 = 24 candidates.
 GRID = {
@@ -145,12 +144,15 @@ class FoldData:
     test: DataFrame
 
 
-def _folds(train: DataFrame, k: int = FOLDS, fit_rows: int = CV_FIT_ROWS) -> list[FoldData]:
-    """Seeded folds.  Beyond ``fit_rows``, fits read a seeded share of the other folds, equal in both classes."""
+def _folds(train: DataFrame, k: int = FOLDS, fit_rows: int | None = None) -> list[FoldData]:
+    """Seeded folds.  Fits read all rows of the other folds, or a seeded share of about ``fit_rows`` rows, equal in both
+    classes; held-out folds are always scored whole."""
     folds = SM.stratified_kfold(train, "record_id", "label", k, SEED).select("record_id", "fold")
     tagged = train.join(folds, "record_id").checkpoint()
-    share = min(1.0, fit_rows * k / max(tagged.count() * (k - 1), 1))
-    read = F.pmod(F.xxhash64(F.lit(SEED), "record_id"), F.lit(1_000_000)) < int(share * 1_000_000)
+    read = F.lit(True)
+    if fit_rows is not None:
+        share = min(1.0, fit_rows * k / max(tagged.count() * (k - 1), 1))
+        read = F.pmod(F.xxhash64(F.lit(SEED), "record_id"), F.lit(1_000_000)) < int(share * 1_000_000)
     return [
         FoldData(f, tagged.where((F.col("fold") != f) & read).drop("fold"), tagged.where(F.col("fold") == f).drop("fold"))
         for f in range(k)
@@ -188,11 +190,11 @@ def _base_candidates() -> dict[str, tuple]:
     }
 
 
-def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per candidate and fold: metrics of a whole refit pipeline on the held-out fold."""
+def cross_validate(spark: SparkSession, tables_dir: str, fit_rows: int | None = None) -> DataFrame:
+    """Per candidate and fold: metrics of a whole refit pipeline on the held-out fold.  ``fit_rows`` bounds the rows of each fit."""
     train, _ = _split_exams(spark, tables_dir)
     roles = FT.infer_roles(train, MEASUREMENTS)
-    scored = _cv_scores(spark, _folds(train), roles, _base_candidates()).checkpoint()
+    scored = _cv_scores(spark, _folds(train, fit_rows=fit_rows), roles, _base_candidates()).checkpoint()
     ev = E.evaluate(scored, ["model_name", "fold"])
     return ev.select("model_name", "fold", "rows", *METRICS)
 
@@ -205,74 +207,76 @@ class GridResult:
     refit: TR.FittedModel | None = None
 
 
-def run_grid_search(spark: SparkSession, train: DataFrame, roles: FT.Roles, grid: dict = GRID, refit: bool = True) -> GridResult:
+def run_grid_search(
+    spark: SparkSession, train: DataFrame, roles: FT.Roles, grid: dict = GRID, refit: bool = True, fit_rows: int | None = None
+) -> GridResult:
     """Cross-validate every forest of the grid on accuracy and ROC-AUC.
 
-    Each fold's preprocessing is fitted once and its design vectors are
-    checkpointed, then every distinct Spark forest (candidates that differ
-    only in an implied split minimum share one) is fitted on it.  Candidates
-    Spark cannot express keep null metrics.  The best mean ROC-AUC (earliest
-    candidate on ties) is refitted on all training rows."""
-    folds = _folds(train)
+    Each fold grows one forest for each leaf minimum, with the most trees and
+    the greatest depth of the grid; all other candidates are cut out of it.
+    The best mean ROC-AUC (earliest candidate on ties) is refitted on all
+    training rows.  ``fit_rows`` bounds the rows of each fold's fits."""
     cands = grid_candidates(grid)
-    spark_keys = sorted({c.spark_key() for c in cands if c.spark_expressible()}, key=str)
+    depths = [c.max_depth for c in cands]
+    widest = TR.ForestParams(max(c.n_estimators for c in cands), None if None in depths else max(depths))
+    cut = lambda c: Cut(c.n_estimators, c.max_depth, c.needed_rows())
+    cuts = {leaf: sorted({cut(c) for c in cands if c.min_samples_leaf == leaf}, key=str) for leaf in {c.min_samples_leaf for c in cands}}
     prepared = []
-    for fd in folds:
-        feats = FT.fit_features(fd.train, roles.numeric, roles.categorical)
-        prep = feats.pipeline_model()
+    for fd in _folds(train, fit_rows=fit_rows):
+        prep = FT.fit_features(fd.train, roles.numeric, roles.categorical).pipeline_model()
         labelled = prep.transform(fd.train).withColumn("__y", F.col("label").cast("double"))
         tr = TR.stable_order(labelled, "record_id", TR.fit_partitions(spark, fd.train.count())).persist()
-        te = prep.transform(fd.test).checkpoint()
-        prepared.append((fd.fold, tr, te))
-
-    def task(key: tuple, fold: int, tr: DataFrame, te: DataFrame) -> DataFrame:
-        params = TR.ForestParams(n_estimators=key[0], max_depth=key[1], min_samples_leaf=key[2], min_samples_split=2)
-        out = TR.forest(params, SEED).fit(tr).transform(te)
-        s = vector_to_array(F.col("probability"))[1]
-        return out.select(F.lit(str(key)).alias("cand"), F.lit(fold).alias("fold"), "label", s.alias("score"), (s > 0.5).cast("int").alias("prediction"))
-
-    scored = held_out_scores(spark, [partial(task, key, *fold) for key in spark_keys for fold in prepared])
-    per_fold = E.evaluate(scored, ["cand", "fold"])
+        prepared.append((fd.fold, tr, prep.transform(fd.test).checkpoint()))
+
+    def task(leaf: int, fold: int, tr: DataFrame, te: DataFrame) -> DataFrame:
+        path = fresh_path(spark, "forest")
+        TR.forest(replace(widest, min_samples_leaf=leaf), SEED).fit(tr).save(path)
+        out = score_cuts(read_trees(spark, path), te, cuts[leaf])
+        return out.select("cut", F.lit(leaf).alias("leaf"), F.lit(fold).alias("fold"), "label", "score", (F.col("score") > 0.5).cast("int").alias("prediction"))
+
+    scored = held_out_scores(spark, [partial(task, leaf, *fold) for leaf in cuts for fold in prepared])
+    per_fold = E.evaluate(scored, ["leaf", "cut", "fold"])
+    summary: dict[tuple, dict[str, float]] = {}
+    for r in E.metric_summary(per_fold, ["leaf", "cut"]).collect():
+        summary.setdefault((r["leaf"], r["cut"]), {}).update({f"mean_{r['metric']}": r["mean"], f"std_{r['metric']}": r["std"]})
     for _, tr, _ in prepared:
         tr.unpersist()
-    summary: dict[str, dict[str, float]] = {}
-    for r in E.metric_summary(per_fold, ["cand"]).collect():
-        summary.setdefault(r["cand"], {}).update({f"mean_{r['metric']}": r["mean"], f"std_{r['metric']}": r["std"]})
-    rows, best_i, best_auc = [], None, None
-    for i, c in enumerate(cands):
-        s = summary.get(str(c.spark_key())) if c.spark_expressible() else None
-        vals = [None] * 4 if s is None else [s["mean_accuracy"], s["std_accuracy"], s["mean_roc_auc"], s["std_roc_auc"]]
-        if vals[2] is not None and (best_auc is None or vals[2] > best_auc):
-            best_i, best_auc = i, vals[2]
-        rows.append([c.n_estimators, c.max_depth, c.min_samples_split, c.min_samples_leaf, *vals])
-    for i, r in enumerate(rows):
-        r.append(i == best_i)
+
+    found = lambda c: summary[c.min_samples_leaf, cuts[c.min_samples_leaf].index(cut(c))]
+    means = [found(c)["mean_roc_auc"] for c in cands]
+    if all(m is None for m in means):
+        raise ValueError("no candidate has a ROC-AUC: held-out folds need rows of both classes")
+    best = max(range(len(cands)), key=lambda i: (means[i] is not None, means[i] or 0.0, -i))
+    metrics = ("mean_accuracy", "std_accuracy", "mean_roc_auc", "std_roc_auc")
     table = spark.createDataFrame(
-        [tuple(r) for r in rows],
+        [(c.n_estimators, c.max_depth, c.min_samples_split, c.min_samples_leaf, *[found(c)[m] for m in metrics], i == best) for i, c in enumerate(cands)],
         "n_estimators int, max_depth int, min_samples_split int, min_samples_leaf int, "
         "mean_accuracy double, std_accuracy double, mean_roc_auc double, std_roc_auc double, best boolean",
     )
-    best = cands[best_i]
-    result = GridResult(table, best, summary[str(best.spark_key())])
+    chosen = cands[best]
+    result = GridResult(table, chosen, found(chosen))
     if refit:
         result.refit = TR.fit_candidate(
             "random_forest_tuned", train, roles.numeric, roles.categorical,
-            lambda n, b=best: TR.forest(b, SEED), {**best.as_params(), "random_state": str(SEED)})
+            lambda n: TR.forest(chosen, SEED), {**chosen.as_params(), "random_state": str(SEED)})
+        if chosen.needed_rows() > 2:
+            *before, grown = result.refit.pipeline.stages
+            result.refit.pipeline = PipelineModel(stages=[*before, cut_forest(grown, fresh_path(spark, "forest"), min_rows=chosen.needed_rows())])
     return result
 
 
-def tuned_forest(spark: SparkSession, tables_dir: str) -> GridResult:
+def tuned_forest(spark: SparkSession, tables_dir: str, grid: dict = GRID, fit_rows: int | None = None) -> GridResult:
     train, _ = _split_exams(spark, tables_dir)
-    return run_grid_search(spark, train, FT.infer_roles(train, MEASUREMENTS))
+    return run_grid_search(spark, train, FT.infer_roles(train, MEASUREMENTS), grid, fit_rows=fit_rows)
 
 
-def grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tuned_forest(spark, tables_dir).table
+def grid_search(spark: SparkSession, tables_dir: str, grid: dict = GRID, fit_rows: int | None = None) -> DataFrame:
+    return tuned_forest(spark, tables_dir, grid, fit_rows).table
 
 
-def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, tables_dir: str, grid: dict = GRID, fit_rows: int | None = None) -> DataFrame:
     """The 20 most important encoded slots of the tuned forest."""
-    return importance_table(spark, tuned_forest(spark, tables_dir).refit)
+    return importance_table(spark, tuned_forest(spark, tables_dir, grid, fit_rows).refit)
 
 
 def importance_table(spark: SparkSession, fitted: TR.FittedModel, top: int = 20) -> DataFrame:
@@ -294,10 +298,13 @@ class TrainingResult:
     run_ids: list[str] = field(default_factory=list)
 
 
-def run_training(spark: SparkSession, raw_path: str, out_dir: str, grid: dict = GRID, fmt: str = "parquet") -> TrainingResult:
+def run_training(
+    spark: SparkSession, raw_path: str, out_dir: str, grid: dict = GRID, fmt: str = "parquet", fit_rows: int | None = None
+) -> TrainingResult:
     """Split, cross-validate, tune, evaluate on held-out rows, select the best
     model, save it with its metadata, log one run per candidate and write the
-    comparison table and classification reports under ``out_dir``."""
+    comparison table and classification reports under ``out_dir``.
+    ``fit_rows`` bounds the rows of each cross-validation fit."""
     exams = exam_records(spark, raw_path, fmt).select("record_id", *MEASUREMENTS, binary_label("target").alias("label"))
     split = SM.stratified_split(exams, "record_id", "label", 0.2, SEED).select("record_id", "split")
     tagged = exams.join(split, "record_id").checkpoint()
@@ -306,12 +313,12 @@ def run_training(spark: SparkSession, raw_path: str, out_dir: str, grid: dict =
     roles = FT.infer_roles(train, MEASUREMENTS)
 
     # Cross-validation of the two base candidates.
-    cv_scored = _cv_scores(spark, _folds(train), roles, _base_candidates()).checkpoint()
+    cv_scored = _cv_scores(spark, _folds(train, fit_rows=fit_rows), roles, _base_candidates()).checkpoint()
     cv_per_fold = E.evaluate(cv_scored, ["model_name", "fold"])
     cv_summary = E.metric_summary(cv_per_fold, ["model_name"]).checkpoint()
 
     # Tuning, then final fits on the whole training split.
-    tuned = run_grid_search(spark, train, roles, grid)
+    tuned = run_grid_search(spark, train, roles, grid, fit_rows=fit_rows)
     base = _base_candidates()
     fitted = {
         name: TR.fit_candidate(name, train, roles.numeric, roles.categorical, make, params)

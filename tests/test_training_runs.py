@@ -21,7 +21,7 @@ def test_training_logs_each_candidate(spark, sf0001):
     assert len(grid) == 4 and sum(r.best for r in grid) == 1
     tried = [r for r in grid if r.mean_roc_auc is not None]
     best = next(r for r in grid if r.best)
-    assert [r.min_samples_split for r in tried] == [2, 2] and best.mean_roc_auc == max(r.mean_roc_auc for r in tried)
+    assert [r.min_samples_split for r in tried] == [2, 4, 2, 4] and best.mean_roc_auc == max(r.mean_roc_auc for r in tried)
     runs = {}
     for r in spark.read.parquet(f"{out}/runs").collect():
         runs.setdefault(r.run_name, {})[r.key] = r.value if r.kind == "metric" else r.text
