@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskline.functions.parsing import binary_label, is_missing_mark, level_suffix, parse_decimal, parse_failed
+from riskline.functions.quantiles import exact_quantiles
 from riskline.functions.stats import distinct_levels, one_row, unpivot_row
 
 
@@ -48,14 +49,18 @@ def coercion_report(raw: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 # ---------------------------------------------------------------- imputation
 
+def fit_medians(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
+    """The interpolated median of each column's non-null values."""
+    found = exact_quantiles(df, {c: F.col(c) for c in cols}, [0.5])
+    return {c: q and q[0] for c, q in found.items()}
+
+
 def median_fill_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per column: the interpolated median of non-null values and the null count."""
-    wide = df.agg(
-        *[F.median(F.col(c)).alias(f"{c}__fill") for c in cols],
-        *[F.count_if(F.col(c).isNull()).alias(f"{c}__filled") for c in cols],
-    )
+    medians = fit_medians(df, cols)
+    wide = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"{c}__filled") for c in cols])
     return unpivot_row(
-        wide, cols, {"fill_value": lambda c: F.col(f"{c}__fill").cast("double"), "filled": lambda c: F.col(f"{c}__filled")}
+        wide, cols, {"fill_value": lambda c: F.lit(medians[c]).cast("double"), "filled": lambda c: F.col(f"{c}__filled")}
     )
 
 
@@ -71,12 +76,12 @@ def mode_fill_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def fit_fill_values(df: DataFrame, median_cols: Sequence[str] = (), mode_cols: Sequence[str] = ()) -> dict[str, float | None]:
-    """Fitted fill values for the given columns, from one aggregate."""
-    exprs = [F.median(F.col(c)).alias(c) for c in median_cols] + [F.mode(F.col(c), True).alias(c) for c in mode_cols]
-    if not exprs:
-        return {}
-    row = one_row(df, exprs)
-    return {c: (None if row[c] is None else float(row[c])) for c in [*median_cols, *mode_cols]}
+    """Fitted fill values for the given columns."""
+    fills = fit_medians(df, median_cols)
+    if mode_cols:
+        row = one_row(df, [F.mode(F.col(c), True).alias(c) for c in mode_cols])
+        fills |= {c: None if row[c] is None else float(row[c]) for c in mode_cols}
+    return fills
 
 
 def fill_missing(df: DataFrame, fills: dict[str, float | None]) -> DataFrame:
@@ -124,9 +129,9 @@ class Fence:
 
 
 def fit_fences(df: DataFrame, cols: Sequence[str]) -> dict[str, Fence]:
-    """Interpolated first and third quartiles of each column, in one aggregate."""
-    row = one_row(df, [F.percentile(F.col(c), F.array(F.lit(0.25), F.lit(0.75))).alias(c) for c in cols])
-    return {c: Fence(*(row[c] if row[c] is not None else (None, None))) for c in cols}
+    """Interpolated first and third quartiles of each column."""
+    found = exact_quantiles(df, {c: F.col(c) for c in cols}, [0.25, 0.75])
+    return {c: Fence(*(found[c] or (None, None))) for c in cols}
 
 
 def cap_to_fences(df: DataFrame, fences: dict[str, Fence]) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskline.functions.stats import distinct_levels, one_row, stability_index
+from riskline.functions.quantiles import exact_quantiles
+from riskline.functions.stats import distinct_levels, stability_index
 from riskline.operators.features import CATEGORICAL_MAX_DISTINCT, infer_roles
 
 #: Edges of the ten bins that scores are compared in.
@@ -44,7 +45,7 @@ def measurement_bins(baseline: DataFrame, columns: list[str]) -> tuple[dict[str,
     roles = infer_roles(baseline, columns)
     levels = distinct_levels(baseline, roles.categorical)
     tenths = [i / 10 for i in range(1, 10)]
-    cuts = one_row(baseline, [F.percentile(c, F.array(*map(F.lit, tenths))).alias(c) for c in roles.numeric]) if roles.numeric else {}
+    cuts = exact_quantiles(baseline, {c: F.col(c) for c in roles.numeric}, tenths)
     bins = {}
     for c in columns:
         if c in roles.numeric:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskline.functions.parsing import level_suffix
+from riskline.functions.quantiles import exact_quantiles
 from riskline.functions.stats import distinct_levels, one_row
 
 CATEGORICAL_MAX_DISTINCT = 10
@@ -122,9 +123,8 @@ class FittedFeatures:
 def fit_features(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> FittedFeatures:
     """Fit imputation, scaling and one-hot levels on ``df`` (training rows)."""
     numeric, categorical = list(numeric), list(categorical)
-    exprs = [F.median(F.col(c)).alias(f"{c}__med") for c in numeric] + [F.mode(F.col(c), True).alias(f"{c}__mode") for c in categorical]
-    row = one_row(df, exprs) if exprs else None
-    medians = {c: row[f"{c}__med"] for c in numeric}
+    medians = {c: q and q[0] for c, q in exact_quantiles(df, {c: F.col(c) for c in numeric}, [0.5]).items()}
+    row = one_row(df, [F.mode(F.col(c), True).alias(f"{c}__mode") for c in categorical]) if categorical else None
     modes = {c: (None if row[f"{c}__mode"] is None else float(row[f"{c}__mode"])) for c in categorical}
     filled = df.select(*[F.coalesce(F.col(c), F.lit(medians[c])).alias(c) if medians[c] is not None else F.col(c) for c in numeric])
     moments = one_row(filled, [e for c in numeric for e in (F.avg(c).alias(f"{c}__m"), F.stddev_pop(c).alias(f"{c}__s"))]) if numeric else None
