@@ -15,6 +15,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskline.session import shared_dir
+
+# Rows that a task of a running total sorts, about.
+ROWS_PER_TASK = 1_000_000
 # Hex digits of the md5 hash used as a bucket: 16^5 = 1,048,576 buckets.
 HASH_BUCKET_DIGITS = 5
 
@@ -55,6 +59,20 @@ def quantile_bucket(df: DataFrame, col: str, buckets: int) -> Column:
     return _count_below(F.col(col), bounds, 0, len(bounds))
 
 
+def range_bucket(df: DataFrame, order: Sequence[str], bucket: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``df`` with a column ``bucket`` that never decreases in ``order``.
+
+    Rows are sorted by range into as many parts as it takes for about
+    ``rows_per_task`` in each, and a part is a bucket; rows equal in ``order``
+    share one.  The parts are written to the checkpoint folder, so that they
+    stay the same when a task is run again."""
+    parts = -(-df.count() // rows_per_task)
+    if parts <= 1:
+        return df.withColumn(bucket, F.lit(0))
+    shared_dir(df.sparkSession)
+    return df.repartitionByRange(parts, *order).withColumn(bucket, F.spark_partition_id()).checkpoint()
+
+
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     renamed = right
     for i, k in enumerate(keys):

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskline.functions.ranking import null_safe_join, quantile_bucket, running_totals
+from riskline.functions.ranking import ROWS_PER_TASK, null_safe_join, range_bucket, running_totals
 from riskline.functions.stats import safe_div
 from riskline.schema import CANDIDATE_ORDER, METRICS
 from riskline.session import shared_dir
@@ -75,11 +75,7 @@ def _score_counts(scored: DataFrame, by: Sequence[str], label: str, score: str)
     )
 
 
-def _bucketed(per_score: DataFrame, buckets: int) -> DataFrame:
-    return per_score.withColumn("__bucket", quantile_bucket(per_score, "score", buckets))
-
-
-def roc_auc(scored: DataFrame, by: Sequence[str], label: str = "label", score: str = "score", buckets: int = 64) -> DataFrame:
+def roc_auc(scored: DataFrame, by: Sequence[str], label: str = "label", score: str = "score", rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """positives, negatives and exact ROC-AUC per group over rows with a score.
 
     AUC = sum over distinct scores s of pos(s) * (neg(< s) + neg(s) / 2) / (P * N):
@@ -88,7 +84,7 @@ def roc_auc(scored: DataFrame, by: Sequence[str], label: str = "label", score: s
     lack a score still get a row.
     """
     by = list(by)
-    per = _bucketed(_score_counts(scored, by, label, score), buckets)
+    per = range_bucket(_score_counts(scored, by, label, score), [*by, "score"], "__bucket", rows_per_task)
     cum = running_totals(per, by, "__bucket", ["score"], ["neg"], ascending=True)
     # Twice the pair credit, kept integral: 2 * pos * neg_below + pos * neg.
     # Products of two counts outgrow 64 bits on large groups.
@@ -142,19 +138,19 @@ def classification_report(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     return counts.select(*by, F.inline(rows))
 
 
-def _descending_counts(scored: DataFrame, by: Sequence[str], label: str, score: str, buckets: int) -> DataFrame:
+def _descending_counts(scored: DataFrame, by: Sequence[str], label: str, score: str, rows_per_task: int) -> DataFrame:
     """Per distinct score, descending: tp and fp = positives and negatives scoring at or above it."""
-    per = _bucketed(_score_counts(scored, by, label, score), buckets)
+    per = range_bucket(_score_counts(scored, by, label, score), [*by, "score"], "__bucket", rows_per_task)
     return running_totals(per, by, "__bucket", ["score"], ["pos", "neg"], ascending=False).withColumnRenamed(
         "cum_pos", "tp"
     ).withColumnRenamed("cum_neg", "fp")
 
 
-def precision_recall_curve(scored: DataFrame, by: Sequence[str], label: str = "label", score: str = "score", buckets: int = 64) -> DataFrame:
+def precision_recall_curve(scored: DataFrame, by: Sequence[str], label: str = "label", score: str = "score", rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Precision and recall at every distinct score threshold, plus the end
     point (null threshold, precision 1, recall 0) per group."""
     by = list(by)
-    cum = _descending_counts(scored, by, label, score, buckets)
+    cum = _descending_counts(scored, by, label, score, rows_per_task)
     totals = cum.groupBy(*by).agg(F.sum("pos").alias("__P"))
     cum = null_safe_join(cum, totals, by)
     points = cum.select(
@@ -167,13 +163,13 @@ def precision_recall_curve(scored: DataFrame, by: Sequence[str], label: str = "l
     return points.unionByName(ends)
 
 
-def roc_curve(scored: DataFrame, by: Sequence[str], label: str = "label", score: str = "score", buckets: int = 64) -> DataFrame:
+def roc_curve(scored: DataFrame, by: Sequence[str], label: str = "label", score: str = "score", rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """ROC points in descending threshold order, collinear interior points
     dropped, preceded by (0, 0) with a null threshold.  ``point`` numbers them
     from 0."""
     by = list(by)
     shared_dir(scored.sparkSession)
-    cum = _descending_counts(scored, by, label, score, buckets).checkpoint()  # read six times below
+    cum = _descending_counts(scored, by, label, score, rows_per_task).checkpoint()  # read six times below
     keys = [*by, "seq"]
     prev = cum.select(*by, (F.col("seq") + 1).alias("seq"), F.col("tp").alias("tp_prev"), F.col("fp").alias("fp_prev"))
     nxt = cum.select(*by, (F.col("seq") - 1).alias("seq"), F.col("tp").alias("tp_next"), F.col("fp").alias("fp_next"))
