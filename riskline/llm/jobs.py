@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import secrets
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,8 +65,17 @@ def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The key in the session's setting ``riskline.pseudonym.key``; without it, a fixed one for trial runs."""
-    return spark.conf.get("riskline.pseudonym.key", "trial")
+    """The key in the session's setting ``riskline.pseudonym.secret``.
+
+    Without it, a random key is drawn for the application: its pseudonyms are
+    linked with each other, and nobody can undo them.
+    """
+    return spark.conf.get("riskline.pseudonym.secret", None) or _drawn_key(spark.sparkContext.applicationId)
+
+
+@cache
+def _drawn_key(application: str) -> str:
+    return secrets.token_hex(32)
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,13 +20,15 @@ _YEAR = r"(?:1[89]|2[01])\d\d"
 #: Patterns by kind, in the order in which they are tried at each place.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "credential": r"(?<![A-Za-z0-9])[0-9a-f]{32,128}(?![A-Za-z0-9])",
+    "account": r"(?<![A-Za-z0-9])[A-Z]{2}\d\d ?[A-Z0-9]{4}(?: ?(?=[A-Z]*\d)[A-Z0-9]{4}){1,6}(?: ?(?=[A-Z]*\d)[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    "access_key": r"(?<![A-Za-z0-9])A[KS]IA[0-9A-Z]{16}(?![A-Za-z0-9])",
+    "credential": r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![A-Za-z0-9])",
     "phone": r"(?<![\w+])\+(?:" + "|".join((
         r"1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!-?\w)",
         r"\d{7,15}(?!-?\w)",
         r"(?=(?:[ .()/-]{0,2}\d){7})\d{1,3}[ .-]?(?:\(\d{1,5}\)[ .-]?)?\d(?:(?:[ ./-](?=\d\d))?\d){3,11}(?!\w)",
         r"\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]\d{2,4}){1,4}(?!\w)",
-    )) + r")|(?<![\w(])\(\d{3}\) ?\d{3}-\d{4}(?!\w)|(?<![\w-])\d{3}-\d{3}-\d{4}(?![\w-])",
+    )) + r")|(?<![\w(])\(\d{3}\) ?\d{3}-\d{4}(?!\w)|(?<![\w-])\d{3}-\d{3}-\d{4}(?![\w-])|(?<![\w.])\d{3}\.\d{3}\.\d{4}(?!\.?\w)",
     "national_id": r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])",
     "date": rf"(?<![\w./-]){_YEAR}-\d\d?-\d\d?(?!-|(?!T\d\d)\w)|(?<![\w./-])\d\d?\.\d\d?\.{_YEAR}(?![\w])|(?<![\w./-])\d\d?/\d\d?/{_YEAR}(?![\w/])",
     "address": r"(?<![\w.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\w)",
@@ -37,11 +39,11 @@ ANY = "|".join(PATTERNS.values())
 COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
 
 
-def _stream(key: str, turn: Column, half: Column) -> Column:
+def _stream(key: Column | str, turn: Column, half: Column) -> Column:
     return F.sha2(F.concat_ws(":", F.lit(key), turn.cast("string"), half.cast("string")).cast("binary"), 512)
 
 
-def permute_signs(value: Column, key: str, letters: int = 26) -> Column:
+def permute_signs(value: Column, key: Column | str, letters: int = 26) -> Column:
     """Permute ASCII letters and digits, each within its own kind; two signs at least.
 
     Both halves take turns: each sign of one moves by an amount drawn from the
@@ -53,7 +55,7 @@ def permute_signs(value: Column, key: str, letters: int = 26) -> Column:
             code = F.ascii(F.substring(half, at, F.lit(1)))
             by = F.conv(F.substring(stream, F.pmod(at - 1, F.lit(32)) * 4 + 1, F.lit(4)), 16, 10).cast("int")
             turn = lambda first, size: F.char(F.lit(first) + F.pmod(code - first + by, F.lit(size)))
-            return F.when(code < 58, turn(48, 10)).when(code < 91, turn(65, 26)).otherwise(turn(97, letters))
+            return F.when(code < 58, turn(48, 10)).when(code < 91, turn(65, letters)).otherwise(turn(97, letters))
 
         return F.array_join(F.transform(F.sequence(F.lit(1), F.length(half)), sign), "")
 
@@ -63,7 +65,7 @@ def permute_signs(value: Column, key: str, letters: int = 26) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), begin, turn, lambda s: F.concat(s["a"], s["b"]))
 
 
-def permute_number(value: Column, key: str, parts: tuple[int, int]) -> Column:
+def permute_number(value: Column, key: Column | str, parts: tuple[int, int]) -> Column:
     """Permute whole numbers below ``parts[0] * parts[1]``."""
     first, second = parts
     draw = lambda i, half, size: F.pmod(F.conv(F.substring(_stream(key, i, half), 1, 12), 16, 10).cast("long"), F.lit(size))
@@ -95,7 +97,7 @@ def _let(value: Column, then) -> Column:
     return F.transform(F.array(value), then)[0]
 
 
-def _spelled(value: Column, key: str, letters: int = 26) -> Column:
+def _spelled(value: Column, key: Column | str, letters: int = 26) -> Column:
     """Permute the letters and digits of a value; a single one stands for itself twice."""
     signs = _signs(value)
     doubled = F.when(F.length(signs) == 1, F.concat(signs, signs)).otherwise(signs)
@@ -106,21 +108,41 @@ def _checked(digits: Column) -> Column:
     return F.call_function("luhn_check", digits)
 
 
-def _card(value: Column, key: str) -> Column:
+def _card(value: Column, key: Column | str) -> Column:
     digits = _signs(value)
     body = permute_signs(F.substring(digits, F.lit(1), F.length(digits) - 1), key)
     checked = lambda b: F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(b, d.cast("string"))), _checked)[0]
     return F.when(_checked(digits), _let(_let(body, checked), lambda new: _refill(value, new)))
 
 
-def _address(value: Column, key: str) -> Column:
+def _account(value: Column, key: Column | str) -> Column:
+    """International account numbers keep their country and get the check digits of the new number."""
+    signs = _signs(value)
+
+    def rest(text: Column) -> Column:
+        """Remainder by 97, with A to Z as 10 to 35."""
+        code = lambda at: F.ascii(F.substring(text, at, F.lit(1)))
+        step = lambda r, at: F.when(code(at) < 58, r * 10 + code(at) - 48).otherwise(r * 100 + code(at) - 55) % 97
+        return F.aggregate(F.sequence(F.lit(1), F.length(text)), F.lit(0), step)
+
+    def numbered(body: Column) -> Column:
+        country = F.substring(signs, 1, 2)
+        check = F.lit(98) - rest(F.concat(body, country, F.lit("00")))
+        return F.concat(country, F.lpad(check.cast("string"), 2, "0"), body)
+
+    body = F.substring(signs, F.lit(5), F.length(signs))
+    valid = rest(F.concat(body, F.substring(signs, 1, 4))) == 1
+    return F.when(valid, _let(_let(permute_signs(body, key), numbered), lambda new: _refill(value, new)))
+
+
+def _address(value: Column, key: Column | str) -> Column:
     part = F.transform(F.split(value, r"\."), lambda x: x.cast("long"))
     number = _let(part, lambda p: F.when(F.array_max(p) < 256, ((p[0] * 256 + p[1]) * 256 + p[2]) * 256 + p[3]))
     byte = lambda n, shift: F.shiftright(n, shift).bitwiseAND(255).cast("string")
     return _let(permute_number(number, key, (65536, 65536)), lambda n: F.when(n.isNotNull(), F.concat_ws(".", *[byte(n, s) for s in (24, 16, 8, 0)])))
 
 
-def _date(value: Column, key: str) -> Column:
+def _date(value: Column, key: Column | str) -> Column:
     """Dates keep their way of writing; with slashes the month comes first where that gives a date."""
 
     def written(*forms: str) -> Column:
@@ -133,7 +155,7 @@ def _date(value: Column, key: str) -> Column:
     return F.when(value.contains("-"), dashes).when(value.contains("."), dots).otherwise(written("MM/dd/yyyy", "dd/MM/yyyy", "M/d/yyyy", "d/M/yyyy"))
 
 
-def pseudonym(value: Column, key: str) -> Column:
+def pseudonym(value: Column, key: Column | str) -> Column:
     """The pseudonym of one value found by :data:`ANY`; null if it fails its format's check."""
     is_a = lambda kind: value.rlike(f"^(?:{PATTERNS[kind]})$")
     prefix = F.regexp_extract(value, COUNTRY, 0)
@@ -143,20 +165,22 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(is_a("address"), _address(value, key))
         .when(is_a("date"), _date(value, key))
         .when(is_a("card"), _card(value, key))
+        .when(is_a("account"), _account(value, key))
+        .when(is_a("access_key"), F.concat(F.substring(value, 1, 4), _spelled(F.substring(value, 5, 16), key)))
         .when(is_a("credential"), _spelled(value, key, letters=6))
         .when(is_a("national_id"), F.concat(F.substring(value, 1, 4), _national(value, key)))
         .otherwise(F.concat(prefix, _spelled(F.substring(value, F.length(prefix) + 1, F.length(value)), key)))
     )
 
 
-def _national(value: Column, key: str) -> Column:
+def _national(value: Column, key: Column | str) -> Column:
     """Group and serial number, neither of them zero."""
     number = (F.substring(value, 5, 2).cast("long") - 1) * 9999 + F.substring(value, 8, 4).cast("long") - 1
     new = permute_number(number, key, (99, 9999))
     return _let(new, lambda n: F.format_string("%02d-%04d", F.floor(n / 9999) + 1, F.pmod(n, F.lit(9999)) + 1))
 
 
-def replace_personal_data(text: Column, key: str) -> Column:
+def replace_personal_data(text: Column, key: Column | str) -> Column:
     """Struct of ``text`` with pseudonyms in place and the number of values ``replaced``.
 
     Texts without such values, empty texts and nulls stay as they are.
@@ -174,7 +198,14 @@ def replace_personal_data(text: Column, key: str) -> Column:
 
 
 def pseudonymise(docs: DataFrame, key: str, text_column: str = "text", count_column: str | None = "n_replaced") -> DataFrame:
-    """``docs`` with pseudonyms in ``text_column``; ``count_column`` (replaced if there) counts them."""
-    changed = "text with pseudonyms"
-    done = docs.withColumn(changed, replace_personal_data(F.col(text_column), key)).withColumn(text_column, F.col(changed)["text"])
-    return (done.withColumn(count_column, F.col(changed)["replaced"]) if count_column else done).drop(changed)
+    """``docs`` with pseudonyms in ``text_column``; ``count_column`` (replaced if there) counts them.
+
+    Repeated rows get equal pseudonyms.  The key comes from a table of one row,
+    so that no plan or event log shows it.
+    """
+    changed, secret = "text with pseudonyms", "key of the pseudonyms"
+    if not key:
+        raise ValueError("pseudonyms need a key")
+    keyed = docs.withColumn(secret, docs.sparkSession.createDataFrame([(key,)], "k string").scalar())
+    done = keyed.withColumn(changed, replace_personal_data(F.col(text_column), F.col(secret))).withColumn(text_column, F.col(changed)["text"])
+    return (done.withColumn(count_column, F.col(changed)["replaced"]) if count_column else done).drop(changed, secret)
