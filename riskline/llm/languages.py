@@ -82,6 +82,15 @@ def learn_profiles(texts: DataFrame, rows: int = PROFILE_ROWS) -> tuple[list[str
     return langs, table.reshape(len(langs), 1 << BITS)
 
 
+def language_sums(profiles: np.ndarray, slots: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each text's sum over its n-grams for every language, one language at a time to bound memory."""
+    found = np.empty((len(ends) - 1, len(profiles)))
+    for lang, profile in enumerate(profiles):
+        sums = np.concatenate(([0.0], np.cumsum(profile[slots], dtype=np.float64)))
+        found[:, lang] = sums[ends[1:]] - sums[ends[:-1]]
+    return found
+
+
 def text_evidence(page: Column, table: np.ndarray) -> Column:
     """Log-likelihood of a page's visible text for each language, 0 for all if it has none."""
     packed, langs = table.tobytes(), len(table)
@@ -94,9 +103,8 @@ def text_evidence(page: Column, table: np.ndarray) -> Column:
             for low, high, _, _ in text_slices(batch):
                 for _, _, data, offsets in text_slices(pa.array([visible_text(t) for t in batch[low:high].to_pylist()], pa.large_string())):
                     slots, ends = gram_slots(data, offsets)
-                    sums = np.concatenate((np.zeros((1, langs)), np.cumsum(profiles[:, slots].T, axis=0, dtype=np.float64)))
                     grams = np.diff(ends)[:, None]
-                    rows.append((sums[ends[1:]] - sums[ends[:-1]]) * np.minimum(1, EFFECTIVE_GRAMS / np.maximum(grams, 1)))
+                    rows.append(language_sums(profiles, slots, ends) * np.minimum(1, EFFECTIVE_GRAMS / np.maximum(grams, 1)))
             yield pa.array(list(np.concatenate(rows)), pa.list_(pa.float64()))
 
     return score.asNondeterministic()(page)

@@ -1,7 +1,7 @@
 """SimHash fingerprints and exact near-duplicate groups through vantage-point trees.
 
 Two fingerprints that differ in at most four of 64 bits differ in at most one
-bit of one of their four 16-bit bands.  So each band has a vantage-point tree
+bit of one of three bands of 21 or 22 bits.  So each band has a vantage-point tree
 over Hamming distance: a node keeps the fingerprints up to a radius on one side
 and those from that radius on the other, and by the triangle inequality no pair
 within one bit is parted.  The upper levels, chosen from a bounded sample, deal
@@ -72,10 +72,22 @@ def simhash(text: Column, shingle: int = SHINGLE) -> Column:
     return scan(text)
 
 
+def bands_for(bits: int) -> list[tuple[int, int]]:
+    """The fewest bands (shift and width) of which one differs in at most one bit if the whole does in ``bits``."""
+    count = max(1, bits // 2 + 1)
+    edges = [64 * i // count for i in range(count + 1)]
+    return [(low, high - low) for low, high in zip(edges, edges[1:])]
+
+
+def band_of(prints: np.ndarray, shift: int, width: int) -> np.ndarray:
+    """The ``width`` bits of each fingerprint from ``shift`` on."""
+    return (prints >> np.uint64(shift)) & np.uint64((1 << width) - 1)
+
+
 def _split(bands: np.ndarray, vantage: int) -> tuple[np.ndarray, int]:
     """Distances to the vantage point, and the radius whose larger side is smallest; both sides hold the boundary."""
     away = np.bitwise_count(bands ^ vantage)
-    at = np.bincount(away, minlength=17)
+    at = np.bincount(away, minlength=65)
     inner = np.cumsum(at)
     return away, int(np.argmin(np.maximum(inner, len(bands) - inner + at)))
 
@@ -89,7 +101,7 @@ class Shards:
 
     def _grow(self, node: int, values: np.ndarray, depth: int) -> None:
         if depth and len(values):
-            vantage = int(values[0])
+            vantage = values[0]
             away, radius = _split(values, vantage)
             self.nodes[node] = vantage, radius
             self._grow(2 * node, values[away <= radius], depth - 1)
@@ -156,13 +168,13 @@ def _spanning(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes[moved], nodes[label[moved]]
 
 
-def shard_links(prints: np.ndarray, shift: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect fingerprints which agree in the band at ``shift`` but for one bit, fewer than there are fingerprints."""
+def shard_links(prints: np.ndarray, shift: int, bits: int, width: int = 16) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect fingerprints which agree in the ``width`` bits at ``shift`` but for one, fewer than there are fingerprints."""
     links, todo = [], [prints]
     while todo:
         some = todo.pop()
         if len(some) > LEAF:
-            bands = (some >> np.uint64(shift)).astype(np.uint16)
+            bands = band_of(some, shift, width)
             away, radius = _split(bands, bands[len(bands) // 2])
             inner, outer = some[away <= radius], some[away >= radius]
             if max(len(inner), len(outer)) < 0.95 * len(some):
@@ -180,21 +192,23 @@ def fingerprint_links(prints: DataFrame, bits: int = MAX_BITS) -> DataFrame:
     its pairs, so a large group costs as many links as it has members.
     """
     if bits >= 8:
-        raise ValueError("four bands find fingerprints that differ in at most seven bits")
+        raise ValueError("bands for eight or more differing bits would be too short to tell fingerprints apart")
+    bands = bands_for(bits)
     rows = prints.count()
     depth = max(3, int(np.ceil(np.log2(max(rows, 1) / SHARD_ROWS))) + 1)
     sample = np.array([r[0] for r in prints.orderBy(F.xxhash64("print"), "print").limit(SAMPLE).collect()], np.int64).view(np.uint64)
-    trees = [Shards((sample >> np.uint64(shift)).astype(np.uint16), depth) for shift in range(0, 64, 16)]
+    trees = [Shards(band_of(sample, *band), depth) for band in bands]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = batch["print"].to_numpy(zero_copy_only=False)
             for band, tree in enumerate(trees):
-                at, shard = tree.deal((values.view(np.uint64) >> np.uint64(16 * band)).astype(np.uint16))
-                yield pa.RecordBatch.from_arrays([pa.array(values[at]), pa.array(shard * 4 + band)], ["print", "shard"])
+                at, shard = tree.deal(band_of(values.view(np.uint64), *bands[band]))
+                yield pa.RecordBatch.from_arrays([pa.array(values[at]), pa.array(shard * len(bands) + band)], ["print", "shard"])
 
     def link(key: tuple[int], group: pd.DataFrame) -> pd.DataFrame:
-        a, b = shard_links(np.sort(group["print"].to_numpy().view(np.uint64)), 16 * (key[0] % 4), bits)
+        shift, width = bands[key[0] % len(bands)]
+        a, b = shard_links(np.sort(group["print"].to_numpy().view(np.uint64)), shift, bits, width)
         return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
 
     dealt = prints.select("print").mapInArrow(deal, "print long, shard long")

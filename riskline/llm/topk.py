@@ -42,6 +42,15 @@ def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
     return out
 
 
+def _one_each(vectors: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One row for each id, that with the smallest vector."""
+    if len(np.unique(ids)) < len(ids):
+        order = np.lexsort((*vectors.T[::-1], ids))
+        _, first = np.unique(ids[order], return_index=True)
+        vectors, ids = vectors[order[first]], ids[order[first]]
+    return vectors, ids
+
+
 def search_shard(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[int, int, int]]:
     """The ``k`` best vectors of one shard for each query: query id, vector id, score."""
     order = np.argsort(ids, kind="stable")
@@ -76,7 +85,10 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
 
     Both inputs have ``vec_id`` and ``vector``, an array of whole numbers.  A
     query's own id is no candidate.  Returns ``query_id``, ``rank`` (from 1),
-    ``vec_id`` and ``score``; a query without candidates has no rows.
+    ``vec_id`` and ``score``; a query without candidates has no rows.  Rows that
+    repeat an id count once; if their vectors differ, the smallest one counts,
+    compared component by component.  Scores must fit 64 bits, as they do while
+    components stay below a hundred million.
     """
     shape = vectors.agg(F.count("*").alias("rows"), F.max(F.size("vector")).alias("width")).first()
     width = max(shape["width"] or 0, queries.agg(F.max(F.size("vector"))).first()[0] or 0, 1)
@@ -89,7 +101,8 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
     def search(asked: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
         rows = []
         if len(asked) and len(there):
-            rows = search_shard(_matrix(asked["vector"], width), asked["vec_id"].to_numpy(), _matrix(there["vector"], width), there["vec_id"].to_numpy(), k)
+            wanted, given = (_one_each(_matrix(side["vector"], width), side["vec_id"].to_numpy()) for side in (asked, there))
+            rows = search_shard(*wanted, *given, k)
         return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"], dtype="int64")
 
     each = left.groupBy("block", "shard").cogroup(right.groupBy("block", "shard")).applyInPandas(search, "query_id long, vec_id long, score long")

@@ -6,7 +6,7 @@ import re
 import numpy as np
 from xxhash import xxh64_intdigest
 
-from riskline.llm.simhash import _leaf_links, fingerprints, keep_one_of_each, near_duplicates, shard_links
+from riskline.llm.simhash import _leaf_links, bands_for, fingerprints, keep_one_of_each, near_duplicates, shard_links
 from riskline.llm.topk import nearest_vectors
 
 
@@ -82,3 +82,23 @@ def test_top_k_equals_brute_force(spark):
         expected |= {(q, n + 1, i, -s) for n, (s, i) in enumerate(best)}
     assert found == expected
     assert nearest_vectors(spark.createDataFrame([(100, [1.0])], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_repeated_ids_count_once_in_searches(spark):
+    rows = [(i, [float(i % 37), float(i % 11)]) for i in range(1, 201)]
+    schema = "vec_id long, embedding array<float>"
+    once = nearest_vectors(spark.createDataFrame(rows, schema)).collect()
+    larger = [(i, [v[0], v[1] + 1]) for i, v in rows[:150]]
+    again = nearest_vectors(spark.createDataFrame(rows * 2 + larger, schema)).collect()
+    assert len(once) == 20 and set(again) == set(once) and len(again) == 20
+
+
+def test_one_band_differs_in_at_most_one_bit():
+    assert bands_for(4) == [(0, 21), (21, 21), (42, 22)]
+    draw = random.Random(8)
+    for bits in range(8):
+        bands = bands_for(bits)
+        assert sum(width for _, width in bands) == 64
+        for _ in range(200):
+            changed = sum(1 << b for b in draw.sample(range(64), bits))
+            assert min(bin(changed >> shift & (1 << width) - 1).count("1") for shift, width in bands) <= 1
