@@ -54,7 +54,7 @@ def main(argv: list[str] | None = None) -> int:
         from riskline.plans.cleaning import run_clean_exam_table
 
         _, report = run_clean_exam_table(spark, args.raw, args.out, "csv" if args.csv else "parquet")
-        print(f"records={report.records} duplicates_removed={report.duplicates_removed} missing_cells_left={report.missing_cells_left}")
+        print(f"records={report.records} duplicates_removed={report.duplicates_removed} missing_cells_left={report.missing_cells_left} files={report.path}")
     elif args.command == "load":
         from riskline.sources.exams import load_exam_records
 

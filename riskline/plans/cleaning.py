@@ -124,13 +124,13 @@ def run_clean_exam_table(spark: SparkSession, raw_path: str, out_path: str, fmt:
     from riskline.sources.exams import exam_records
 
     cleaned, report = clean_exam_records(exam_records(spark, raw_path, fmt))
-    csv_io.write_csv(cleaned, out_path)
+    written = csv_io.write_csv(cleaned, out_path)
     table = csv_io.read_csv_with_schema(spark, out_path, cleaned.schema)
     report.missing_cells_left = table.agg(F.sum(C.missing_cells(table, table.columns))).first()[0] or 0
-    report.path = out_path
+    report.path = written
     log.info(
         "cleaned %d records: %d duplicates removed, %d missing cells left, written to %s",
-        report.records, report.duplicates_removed, report.missing_cells_left, out_path,
+        report.records, report.duplicates_removed, report.missing_cells_left, written,
     )
     return table, report
 
