@@ -23,6 +23,8 @@ from riskline.functions.quantiles import exact_quantiles
 from riskline.functions.stats import distinct_levels, one_row
 
 CATEGORICAL_MAX_DISTINCT = 10
+#: Estimated distinct values, in thresholds, from which a column needs no exact count: estimates are off by a few per cent.
+CLEARLY_ABOVE = 10
 
 
 def distinct_counts(df: DataFrame, cols: Sequence[str]) -> dict[str, int]:
@@ -51,13 +53,21 @@ class Roles:
         return [*self.numeric, *self.categorical]
 
 
-def infer_roles(df: DataFrame, cols: Sequence[str], threshold: int = CATEGORICAL_MAX_DISTINCT) -> Roles:
+def infer_roles(df: DataFrame, cols: Sequence[str], threshold: int = CATEGORICAL_MAX_DISTINCT, count_all: bool = False) -> Roles:
     """Text and boolean columns are categorical; a numeric column is
     categorical when it has at most ``threshold`` distinct values (null counted
-    as one).  Numerics keep table order; categoricals are sorted by name."""
+    as one).  Numerics keep table order; categoricals are sorted by name.
+
+    Sketches first rule out columns with far more values, so that only the
+    values of the others are shuffled and counted.  ``n_distinct`` holds the
+    counted columns; with ``count_all`` that is every column."""
     types = {f.name: f.dataType.typeName() for f in df.schema.fields}
-    counts = distinct_counts(df, cols)
-    categorical = [c for c in cols if types[c] in ("string", "boolean") or counts[c] <= threshold]
+    counted = list(cols)
+    if cols and not count_all:
+        sketched = one_row(df, [F.approx_count_distinct(c).alias(c) for c in cols])
+        counted = [c for c in cols if sketched[c] <= CLEARLY_ABOVE * threshold]
+    counts = distinct_counts(df, counted) if counted else {}
+    categorical = [c for c in cols if types[c] in ("string", "boolean") or (c in counts and counts[c] <= threshold)]
     numeric = [c for c in cols if c not in categorical]
     return Roles(numeric=numeric, categorical=sorted(categorical), n_distinct=counts)
 

@@ -63,7 +63,7 @@ def labelled_exams(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def infer_feature_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     exams = typed_exams(spark, tables_dir)
-    return FT.roles_table(spark, FT.infer_roles(exams, MEASUREMENTS))
+    return FT.roles_table(spark, FT.infer_roles(exams, MEASUREMENTS, count_all=True))
 
 
 def _fit_on_exams(spark: SparkSession, tables_dir: str) -> FT.FittedFeatures:

@@ -31,6 +31,15 @@ def test_signed_zeros_are_one_value(spark):
     assert infer_roles(rows, ["x", "t"]).n_distinct == {"x": 2, "t": 2}
 
 
+def test_columns_of_many_values_are_not_counted(spark):
+    rows = spark.range(5000).selectExpr("double(id) AS continuous", "double(id % 11) AS above", "double(id % 10) AS at", "if(id = 7, null, double(id % 10)) AS with_null", "string(id) AS name")
+    quick, full = (infer_roles(rows, rows.columns, count_all=every) for every in (False, True))
+    assert quick.numeric == full.numeric == ["continuous", "above", "with_null"]
+    assert quick.categorical == full.categorical == ["at", "name"]
+    assert quick.n_distinct == {"above": 11, "at": 10, "with_null": 11}
+    assert full.n_distinct == quick.n_distinct | {"continuous": 5000, "name": 5000}
+
+
 def test_numbers_too_large_are_missing(spark):
     rows = spark.createDataFrame([("1e999",), ("-1e999",), ("1e3",)], "t string")
     assert [r[0] for r in rows.select(parse_decimal("t")).collect()] == [None, None, 1000.0]
