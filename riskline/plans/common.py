@@ -12,6 +12,7 @@ SCHEMAS = {
     "exam_records": S.RAW_EXAM_SCHEMA,
     "request_log": S.REQUEST_LOG_SCHEMA,
     "score_requests": S.SCORE_REQUEST_SCHEMA,
+    "outcomes": S.OUTCOME_SCHEMA,
     "scored_rows": S.SCORED_ROWS_SCHEMA,
     "model_terms": S.MODEL_TERMS_SCHEMA,
     "model_runs": S.MODEL_RUNS_SCHEMA,

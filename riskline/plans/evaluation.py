@@ -3,12 +3,18 @@ model, split and fold."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskline.operators import calibration as CAL
 from riskline.operators import evaluation as E
+from riskline.operators.comparison import compare_pairs
 from riskline.plans.common import read_table
+from riskline.session import fresh_path, shared_dir
 
+log = logging.getLogger(__name__)
 
 
 def _split_is(name: str):
@@ -91,3 +97,27 @@ def calibration_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     other = scored.where((F.col("score") < 0) | (F.col("score") > 1)).select("model_name").distinct()
     return bins.join(other, "model_name", "left_anti")
+
+
+def calibrate_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out scores corrected by each model's curve of observed risk, which is learned from cross-validation scores and saved."""
+    path = fresh_path(spark, "calibration")
+    scored = read_table(spark, tables_dir, "scored_rows").select("pred_id", "model_name", "split", "label", "score")
+    CAL.save_curves(spark, CAL.fit_curves(scored), path)
+    out = CAL.calibrate(scored.where(_split_is("test")), CAL.load_curves(spark, path)).drop("split").checkpoint()
+    for r in CAL.calibration_gain(out).collect():
+        log.info("%s: mean squared error %.6f, calibrated %.6f", r["model_name"], r["error_before"], r["error_after"])
+    return out
+
+
+def choose_threshold(spark: SparkSession, tables_dir: str, min_recall: float = 0.95) -> DataFrame:
+    """Each model's decision threshold that misses few patients at risk, checked on held-out rows."""
+    shared_dir(spark)
+    return CAL.choose_thresholds(_scored(spark, tables_dir), min_recall)
+
+
+def model_difference_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether held-out ROC-AUCs of two models differ by more than chance, for every two models."""
+    shared_dir(spark)
+    scored = read_table(spark, tables_dir, "scored_rows").where(_split_is("test") & CAL.has_score())
+    return compare_pairs(scored.select("record_id", "model_name", "label", "score"))

@@ -177,3 +177,46 @@ SELECT c.site_code, c.model_name, test_rows, positives, accuracy, coalesce(tp /
   coalesce(tp / nullif(positives, 0), 0) AS recall, coalesce(2 * tp / nullif(tp + fp + positives, 0), 0) AS f1, roc_auc
 FROM counts c LEFT JOIN auc a ON a.model_name = c.model_name AND a.site_code IS NOT DISTINCT FROM c.site_code
 """
+
+_SCORED = "score IS NOT NULL AND NOT isnan(score)"
+
+CHOOSE_THRESHOLD_SQL = f"""
+WITH cv AS (SELECT model_name, label, score FROM scored_rows WHERE split = 'cv' AND {_SCORED}),
+p AS (
+  SELECT model_name, score, count(*) OVER (PARTITION BY model_name ORDER BY score DESC) / count(*) OVER (PARTITION BY model_name) AS recall
+  FROM cv WHERE label = 1),
+t AS (SELECT model_name, max(score) AS threshold, min(recall) AS cv_recall FROM p WHERE recall >= 0.95 GROUP BY model_name),
+c AS (
+  SELECT model_name, count(*) AS rows,
+    count(*) FILTER (WHERE label = 0 AND score < threshold) AS tn, count(*) FILTER (WHERE label = 0 AND score >= threshold) AS fp,
+    count(*) FILTER (WHERE label = 1 AND score < threshold) AS fn, count(*) FILTER (WHERE label = 1 AND score >= threshold) AS tp
+  FROM scored_rows JOIN t USING (model_name) WHERE split = 'test' AND {_SCORED} GROUP BY model_name),
+m AS (SELECT c.*, {_metrics()} FROM c)
+SELECT model_name, threshold, cv_recall, coalesce(rows, 0) AS test_rows, coalesce(tp + fp, 0) AS flagged, accuracy, precision, recall
+FROM t LEFT JOIN m USING (model_name)
+"""
+
+# Compares every positive with every negative.
+MODEL_DIFFERENCE_SQL = f"""
+WITH s AS (
+  SELECT model_name, record_id, min(label) AS label, min(score) AS score FROM scored_rows
+  WHERE split = 'test' AND {_SCORED} GROUP BY model_name, record_id HAVING count(*) = 1),
+names AS (SELECT DISTINCT model_name FROM scored_rows WHERE split = 'test' AND {_SCORED}),
+r AS (
+  SELECT a.model_name AS model_a, b.model_name AS model_b, a.record_id, a.label, a.score AS x, b.score AS y
+  FROM s a JOIN s b ON a.record_id = b.record_id AND a.label = b.label AND a.model_name < b.model_name),
+won AS (
+  SELECT model_a, model_b, p.record_id AS pos, n.record_id AS neg,
+    CASE WHEN p.x > n.x THEN 1 WHEN p.x = n.x THEN 0.5 ELSE 0 END::DOUBLE AS a, CASE WHEN p.y > n.y THEN 1 WHEN p.y = n.y THEN 0.5 ELSE 0 END::DOUBLE AS b
+  FROM r p JOIN r n USING (model_a, model_b) WHERE p.label = 1 AND n.label = 0),
+pos AS (SELECT model_a, model_b, avg(a) AS a, avg(b) AS b FROM won GROUP BY model_a, model_b, pos),
+neg AS (SELECT model_a, model_b, avg(a) AS a, avg(b) AS b FROM won GROUP BY model_a, model_b, neg),
+p AS (SELECT model_a, model_b, count(*) AS positives, avg(a) AS auc_a, avg(b) AS auc_b, var_samp(a - b) AS v FROM pos GROUP BY ALL),
+n AS (SELECT model_a, model_b, count(*) AS negatives, var_samp(a - b) AS v FROM neg GROUP BY ALL),
+c AS (SELECT model_a, model_b, count(*) FILTER (WHERE label = 1) AS positives, count(*) FILTER (WHERE label = 0) AS negatives FROM r GROUP BY ALL),
+t AS (SELECT model_a, model_b, auc_a, auc_b, sqrt(p.v / positives + n.v / negatives) AS std_error FROM p JOIN n USING (model_a, model_b) WHERE positives > 1 AND negatives > 1)
+SELECT a.model_name AS model_a, b.model_name AS model_b, coalesce(positives, 0) AS positives, coalesce(negatives, 0) AS negatives,
+  auc_a, auc_b, auc_a - auc_b AS difference, std_error, abs(auc_a - auc_b) > 1.96 * std_error AS significant
+FROM names a JOIN names b ON a.model_name < b.model_name
+LEFT JOIN c ON c.model_a = a.model_name AND c.model_b = b.model_name LEFT JOIN t ON t.model_a = a.model_name AND t.model_b = b.model_name
+"""

@@ -14,6 +14,18 @@ CONTINUOUS = ["age", "trestbps", "chol", "thalach", "oldpeak"]
 # Coded categories that the cleaning recipe dummy-encodes (first level dropped).
 DUMMY_CODED = ["cp", "restecg", "slope", "thal"]
 
+# Codes that each coded measurement may have.
+CODES = {
+    "sex": [0, 1],
+    "cp": [1, 2, 3, 4],
+    "fbs": [0, 1],
+    "restecg": [0, 1, 2],
+    "exang": [0, 1],
+    "slope": [1, 2, 3],
+    "ca": [0, 1, 2, 3],
+    "thal": [3, 6, 7],
+}
+
 # Measurements used for the pairwise density profile.
 PAIR_COLUMNS = ["age", "trestbps", "chol", "thalach"]
 
@@ -56,6 +68,16 @@ SCORE_REQUEST_SCHEMA = T.StructType(
     ]
 )
 
+OUTCOME_SCHEMA = T.StructType(
+    [
+        T.StructField("outcome_id", T.LongType()),
+        T.StructField("request_id", T.LongType()),
+        T.StructField("item", T.IntegerType()),
+        T.StructField("reported_ts", T.TimestampType()),
+        T.StructField("target", T.IntegerType()),
+    ]
+)
+
 SCORED_ROWS_SCHEMA = T.StructType(
     [
         T.StructField("pred_id", T.LongType()),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskline.functions.parsing import parse_decimal, parse_failed, trimmed
@@ -23,14 +23,15 @@ def read_raw_exams(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     return reader.parquet(path)
 
 
-def type_exam_records(raw: DataFrame) -> DataFrame:
+def type_exam_records(raw: DataFrame, *more: Column) -> DataFrame:
     """One typed row per ``record_id``.
 
     Every measurement cell becomes a double (see ``parse_decimal``); the site
     code is trimmed and lower-cased; ``bad_cells`` counts cells that held text
     that is neither a missing mark nor a number.  Parsing happens before the
     shuffle, so only doubles cross the network; repeated rows are copies and
-    collapse in a map-side partial aggregate.
+    collapse in a map-side partial aggregate.  ``more`` columns are computed from
+    the raw cells.
     """
     bad = sum((parse_failed(c).cast("int") for c in MEASUREMENTS), F.lit(0))
     typed = raw.select(
@@ -40,10 +41,16 @@ def type_exam_records(raw: DataFrame) -> DataFrame:
         *[parse_decimal(c).alias(c) for c in MEASUREMENTS],
         F.col("target").cast("int").alias("target"),
         bad.cast("int").alias("bad_cells"),
+        *more,
     )
     return typed.dropDuplicates(["record_id"])
 
 
+def unreadable_columns() -> Column:
+    """Names of the measurements whose raw cell holds text that is no number."""
+    return F.array_compact(F.array(*[F.when(parse_failed(c), F.lit(c)) for c in MEASUREMENTS])).alias("unreadable")
+
+
 def exam_records(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Typed exam records, without ``bad_cells``, from a landed raw table."""
     return type_exam_records(read_raw_exams(spark, path, fmt)).drop("bad_cells")
