@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskline.functions.parsing import binary_label
+from riskline.functions.ranking import null_safe_join
 from riskline.operators import evaluation as E
 from riskline.operators import features as FT
 from riskline.operators import sampling as SM
@@ -137,6 +138,35 @@ def fit_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TR.score(fitted.pipeline, test, ["record_id", "label"])
 
 
+def split_leakage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out records with their scores and the number of training records that have the same measurements."""
+    train, test = _split_exams(spark, tables_dir)
+    roles = FT.infer_roles(train, MEASUREMENTS)
+    fitted = TR.fit_candidate("logistic_regression", train, roles.numeric, roles.categorical, TR.logistic, {})
+    scored = count_twins(TR.score(fitted.pipeline, test, ["record_id", "label", *MEASUREMENTS]), train).drop(*MEASUREMENTS).checkpoint()
+    for r in leakage_report(scored).collect():
+        log.info("%s", r)
+    return scored
+
+
+def count_twins(test: DataFrame, train: DataFrame) -> DataFrame:
+    """``test`` with ``twins``, the training records with the same measurements, and ``same_label_twins``, those with its label too.
+
+    Missing values are equal to each other.  Training records are counted per
+    measurements first, so frequent ones are joined once."""
+    counts = train.groupBy(*MEASUREMENTS).agg(F.count_if(F.col("label") == 0).alias("twins_0"), F.count_if(F.col("label") == 1).alias("twins_1"))
+    same = F.when(F.col("label") == 1, F.col("twins_1")).otherwise(F.col("twins_0"))
+    return null_safe_join(test, counts, MEASUREMENTS, "left").select(
+        *test.columns, F.coalesce(F.col("twins_0") + F.col("twins_1"), F.lit(0)).alias("twins"), F.coalesce(same, F.lit(0)).alias("same_label_twins"),
+    )
+
+
+def leakage_report(scored: DataFrame) -> DataFrame:
+    """Test metrics over ``all`` held-out records and over those ``without twins``."""
+    sets = F.array_compact(F.array(F.lit("all"), F.when(F.col("twins") == 0, F.lit("without twins"))))
+    return E.evaluate(scored.withColumn("records", F.explode(sets)), ["records"]).select("records", "rows", *METRICS)
+
+
 @dataclass
 class FoldData:
     fold: int

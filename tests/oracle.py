@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = [
-    "exam_records", "score_requests", "request_log", "scored_rows",
+    "exam_records", "score_requests", "outcomes", "request_log", "scored_rows",
     "model_terms", "model_runs", "run_metrics",
 ]
 
