@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskline.plans.scoring import DEFAULT_VERSION, stored_model
-from riskline.session import fresh_path
+from riskline.session import fresh_path, stream_source
 from riskline.streaming import scoring as SS
 from riskline.streaming import telemetry as ST
 
 
 def request_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = fresh_path(spark, "request_counts"), fresh_path(spark, "request_counts_ckpt")
-    ST.start_request_counts(spark, tables_dir, out, ckpt, pattern="request_log.parquet").awaitTermination()
+    ST.start_request_counts(spark, stream_source(tables_dir, "request_log"), out, ckpt).awaitTermination()
     return ST.request_counts(spark, out)
 
 

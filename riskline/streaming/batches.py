@@ -39,5 +39,7 @@ def not_yet_stored(batch: DataFrame, batch_id: int, keys: list[str], ts: str, pa
 
 
 def write_batch(rows: DataFrame, batch_id: int, path: str, *by: str) -> None:
-    """File rows by hour (and ``by``) as this batch's part of ``path``."""
-    rows.write.mode("overwrite").partitionBy("hour", *by).parquet(f"{path}/batch={batch_id}")
+    """File rows by hour (and ``by``) as this batch's part of ``path``.
+
+    Rows of an hour are brought together first: otherwise every task would write a file for every hour."""
+    rows.hint("rebalance", F.col("hour")).write.mode("overwrite").partitionBy("hour", *by).parquet(f"{path}/batch={batch_id}")
