@@ -22,7 +22,7 @@ def request_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def request_monitor_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = fresh_path(spark, "monitor"), fresh_path(spark, "monitor_ckpt")
-    ST.start_request_monitor(spark, tables_dir, out, ckpt, pattern="request_log.parquet").awaitTermination()
+    ST.start_request_monitor(spark, stream_source(tables_dir, "request_log"), out, ckpt).awaitTermination()
     return ST.monitor_panel(spark, out)
 
 

@@ -31,3 +31,7 @@ def test_hours_are_written_by_few_tasks(spark, tmp_path):
     write_batch(rows, 0, str(tmp_path))
     assert spark.read.parquet(str(tmp_path)).count() == 4_000
     assert len(list(tmp_path.glob("batch=0/hour=*/*.parquet"))) <= 40
+
+
+def test_request_monitor(spark, in_parts, sf0001):
+    assert_alike(streams.request_monitor_stream, spark, in_parts, sf0001, ["endpoint", "window_start"])
