@@ -29,5 +29,5 @@ def request_monitor_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_request_stream(spark: SparkSession, tables_dir: str, version: str = DEFAULT_VERSION) -> DataFrame:
     model = stored_model(spark, tables_dir, version)
     out, ckpt = fresh_path(spark, "scored_requests"), fresh_path(spark, "scoring_ckpt")
-    SS.start_scoring(spark, tables_dir, model, out, ckpt, pattern="score_requests.parquet").awaitTermination()
+    SS.start_scoring(spark, stream_source(tables_dir, "score_requests"), model, out, ckpt).awaitTermination()
     return SS.scoring_results(spark, out)

@@ -35,3 +35,7 @@ def test_hours_are_written_by_few_tasks(spark, tmp_path):
 
 def test_request_monitor(spark, in_parts, sf0001):
     assert_alike(streams.request_monitor_stream, spark, in_parts, sf0001, ["endpoint", "window_start"])
+
+
+def test_scored_requests(spark, in_parts, sf0001):
+    assert_alike(streams.score_request_stream, spark, in_parts, sf0001, ["request_id", "item"])
