@@ -3,7 +3,7 @@
 import pytest
 from pandas.testing import assert_frame_equal
 
-from riskline.plans import streams
+from riskline.plans import monitoring, streams
 from riskline.plans.common import read_table
 from riskline.streaming.batches import write_batch
 
@@ -39,3 +39,7 @@ def test_request_monitor(spark, in_parts, sf0001):
 
 def test_scored_requests(spark, in_parts, sf0001):
     assert_alike(streams.score_request_stream, spark, in_parts, sf0001, ["request_id", "item"])
+
+
+def test_score_drift(spark, in_parts, sf0001):
+    assert_alike(monitoring.score_drift, spark, in_parts, sf0001, ["day"])
