@@ -43,3 +43,7 @@ def test_scored_requests(spark, in_parts, sf0001):
 
 def test_score_drift(spark, in_parts, sf0001):
     assert_alike(monitoring.score_drift, spark, in_parts, sf0001, ["day"])
+
+
+def test_live_performance(spark, in_parts, sf0001):
+    assert_alike(monitoring.live_performance, spark, in_parts, sf0001, ["day", "model_version"])
