@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from riskline.llm.suffix_groups import suffix_array
 from riskline.llm.texts import BACK, BASE, powers, text_slices
+from riskline.session import checkpointed
 
 LENGTH = 200
 PIECE = 32
@@ -213,7 +214,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """
     runs = docs.select("doc", "text").mapInArrow(_find_anchors, ANCHORS)
     keys = runs.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1").select("key")
-    known = runs.join(keys, "key", "left_semi").checkpoint()  # the anchors are found twice, which takes less than keeping them
+    known = checkpointed(runs.join(keys, "key", "left_semi"))  # the anchors are found twice, which takes less than keeping them
     wholes = known.groupBy("key", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "place")).alias("one"))
     kinds = wholes.groupBy("key").agg(F.count("*").alias("kinds"))
     copied = known.join(wholes.where("copies > 1").select("key", "whole"), ["key", "whole"], "left_semi")
@@ -221,7 +222,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     # Of equal runs one stands for all when they are compared with others.
     standing = wholes.join(kinds.where("kinds > 1"), "key").select("one.doc", "one.place")
     texts = docs.select("doc", packed(F.col("text")).alias("packed")).join(standing.groupBy("doc").agg(F.collect_set("place").alias("places")), "doc")
-    blocks = texts.select("doc", "packed", "places").mapInArrow(_cut_blocks, BLOCKS).checkpoint()
+    blocks = checkpointed(texts.select("doc", "packed", "places").mapInArrow(_cut_blocks, BLOCKS))
     hits = blocks.join(_masks(blocks), ["core", "before", "after"])
     bits = F.filter(F.sequence(F.lit(0), F.lit(BLOCK - 1)), lambda i: F.col("mask").bitwiseAND(F.call_function("shiftleft", F.lit(1), i)) != 0)
     core = F.col("first") + F.length("before")
@@ -260,7 +261,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     plain = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
     plain = plain.withColumn("doc", F.xxhash64("id", "text"))
-    spans = repeated_spans(plain).groupBy("doc").agg(F.collect_set(F.struct("first", "strings")).alias("spans"))
+    spans = checkpointed(repeated_spans(plain).groupBy("doc").agg(F.collect_set(F.struct("first", "strings")).alias("spans")))
     joined = plain.select("id", "doc", packed(F.col("text")).alias("packed")).join(spans, "doc", "left").select("id", "packed", "spans")
     return joined.mapInArrow(_cut_out, "id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_column)
 
